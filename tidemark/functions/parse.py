@@ -10,14 +10,14 @@ def parse_money(text: Column | str) -> Column:
     """'$1,250.00' -> 1250.0: delete every '$' and ',' and read a number; NULL if that fails."""
     text = F.col(text) if isinstance(text, str) else text
     cleaned = F.btrim(F.regexp_replace(text, r"[$,]", ""))
-    return F.when(cleaned == "", F.lit(None).cast("double")).otherwise(F.try_cast(cleaned, "double"))
+    return F.when(cleaned == "", F.lit(None).cast("double")).otherwise(cleaned.try_cast("double"))
 
 
 def parse_number(text: Column | str) -> Column:
     """A number held as text; empty or unreadable text gives NULL."""
     text = F.col(text) if isinstance(text, str) else text
     cleaned = F.btrim(text)
-    return F.when(cleaned == "", F.lit(None).cast("double")).otherwise(F.try_cast(cleaned, "double"))
+    return F.when(cleaned == "", F.lit(None).cast("double")).otherwise(cleaned.try_cast("double"))
 
 
 def parse_token_list(text: Column | str) -> Column:

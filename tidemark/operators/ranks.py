@@ -30,7 +30,7 @@ def value_ranks(counts: DataFrame, value: str, by: Sequence[str] = (), count_col
     totals = ranged.groupBy(*by, "_pid").agg(F.sum(count_col).alias("_tot"))
     earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(earlier), F.lit(0))).drop("_tot")
-    ranked = ranged.join(F.broadcast(offsets), by + ["_pid"], "inner")
+    ranked = ranged.join(offsets, by + ["_pid"], "inner")
     avg_rank = (F.col("_off") + F.col("_cum") - F.col(count_col)).cast("double") + (F.col(count_col) + 1) / 2.0
     return ranked.withColumn("avg_rank", avg_rank).drop("_pid", "_cum", "_off")
 

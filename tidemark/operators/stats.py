@@ -152,7 +152,7 @@ def levene(df: DataFrame, value: str, group: str) -> DataFrame:
     """Levene's test, median-centred (Brown-Forsythe): one-way ANOVA of |x - group median|."""
     frame = df.where(F.col(value).isNotNull())
     medians = frame.groupBy(group).agg(F.median(F.col(value).cast("double")).alias("_med"))
-    dev = frame.join(F.broadcast(medians), group, "inner").withColumn(
+    dev = frame.join(medians, group, "inner").withColumn(
         "_d", F.abs(F.col(value).cast("double") - F.col("_med")))
     a = anova_oneway(dev, "_d", group)
     return a.select(F.col("k").alias("groups"), "n", F.col("f").alias("w"), F.col("df_between").alias("df1"),

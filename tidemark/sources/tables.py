@@ -88,5 +88,5 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, sep: str
         reader = reader.option("inferSchema", True)
     df = reader.csv(path)
     for name in decimal_comma_columns:
-        df = df.withColumn(name, F.try_cast(F.translate(F.col(name).cast("string"), ",", "."), "double"))
+        df = df.withColumn(name, F.translate(F.col(name).cast("string"), ",", ".").try_cast("double"))
     return df
