@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import bucket_start, hour_minute, utc_date
-from tidemark.operators.frames import mode_of, relative_change, safe_div
+from tidemark.operators.frames import relative_change, safe_div
 
 FEED_KPIS = ["dau", "views", "likes", "events", "posts", "ctr", "likes_per_user"]
 
@@ -77,14 +77,26 @@ SLICE_COUNTERS = ["views", "likes", "messages_received", "messages_sent", "users
 SLICE_DIMENSIONS = ["os", "gender", "age"]
 
 
-def user_attributes(feed: DataFrame, messages: DataFrame, attributes: Sequence[str] = SLICE_DIMENSIONS) -> DataFrame:
-    """Each user's most frequent non-NULL value of each attribute over their own feed and sent rows."""
-    rows = feed.select("user_id", *attributes).unionByName(messages.select("user_id", *attributes))
-    result = None
-    for attr in attributes:
-        mode = mode_of(rows, ["user_id"], attr)
-        result = mode if result is None else result.join(mode, "user_id", "full")
-    return result
+def user_attributes(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each user's most frequent non-NULL gender, age and os over their own feed and sent rows.
+
+    Ties go to the smallest value.  All three attributes are counted in one
+    aggregation over (user, attribute, value) and resolved in a second one
+    per user, so the logs are scanned once however many attributes there are.
+    """
+    cols = ["user_id", "gender", "age", "os"]
+    rows = feed.select(*cols).unionByName(messages.select(*cols))
+    stacked = rows.select("user_id", F.explode(F.array(
+        F.struct(F.lit("gender").alias("dim"), F.col("gender").cast("long").alias("num"), F.lit(None).cast("string").alias("txt")),
+        F.struct(F.lit("age").alias("dim"), F.col("age").cast("long").alias("num"), F.lit(None).cast("string").alias("txt")),
+        F.struct(F.lit("os").alias("dim"), F.lit(None).cast("long").alias("num"), F.col("os").alias("txt")),
+    )).alias("a")).select("user_id", "a.*").where(F.col("num").isNotNull() | F.col("txt").isNotNull())
+    counts = stacked.groupBy("user_id", "dim", "num", "txt").agg(F.count(F.lit(1)).alias("n"))
+    best = {d: F.min(F.when(F.col("dim") == d, F.struct((-F.col("n")).alias("neg"), "num", "txt"))).alias(d)
+            for d in ("gender", "age", "os")}
+    per_user = counts.groupBy("user_id").agg(*best.values())
+    return per_user.select("user_id", F.col("gender.num").cast("int").alias("gender"),
+                           F.col("age.num").cast("int").alias("age"), F.col("os.txt").alias("os"))
 
 
 def user_day_counters(feed: DataFrame, messages: DataFrame) -> DataFrame:
