@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ERF = "org.apache.commons.math3.special.Erf"
@@ -95,17 +95,27 @@ def t_pdf(t, df) -> Column:
     return F.exp(log_norm - (df + 1.0) / 2.0 * F.log1p(t * t / df))
 
 
-def t_ppf(p, df, newton_steps: int = 4) -> Column:
-    """Student's t quantile: a Cornish-Fisher start refined by Newton steps on the exact CDF."""
-    p, df = _d(p), _d(df)
+def with_t_quantile(frame: DataFrame, name: str, p, dof, newton_steps: int = 6) -> DataFrame:
+    """Add column ``name``: the Student t quantile at probability ``p`` with ``dof`` degrees of freedom.
+
+    One and two degrees of freedom have closed forms.  Otherwise a
+    Cornish-Fisher start is refined by Newton steps on the exact CDF; each
+    step is its own projection so the expression stays small.
+    """
+    p, dof = _d(p), _d(dof)
     z = norm_ppf(p)
     g1 = (z ** 3 + z) / 4.0
     g2 = (5 * z ** 5 + 16 * z ** 3 + 3 * z) / 96.0
     g3 = (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / 384.0
-    x = z + g1 / df + g2 / (df * df) + g3 / (df * df * df)
+    start = z + g1 / dof + g2 / (dof * dof) + g3 / (dof * dof * dof)
+    frame = frame.withColumn(name, start)
+    x = F.col(name)
     for _ in range(newton_steps):
-        x = x - (t_cdf(x, df) - p) / t_pdf(x, df)
-    return x
+        frame = frame.withColumn(name, x - (t_cdf(x, dof) - p) / t_pdf(x, dof))
+    exact_one = F.tan(math.pi * (p - 0.5))
+    exact_two = (2.0 * p - 1.0) / F.sqrt(2.0 * p * (1.0 - p))
+    return frame.withColumn(name, F.when(dof.isNull() | (dof <= 0), F.lit(None).cast("double"))
+                            .when(dof == 1, exact_one).when(dof == 2, exact_two).otherwise(x))
 
 
 def f_sf(f, d1, d2) -> Column:

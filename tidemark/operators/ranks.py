@@ -13,19 +13,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_ranks(counts: DataFrame, value: str, by: Sequence[str] = (), count_col: str = "n",
+def value_ranks(counts: DataFrame, value, by: Sequence[str] = (), count_col: str = "n",
                 partitions: int | None = None) -> DataFrame:
     """Add ``avg_rank`` to a table of (by..., value, n): the mean rank of the n tied values.
 
-    Ranks start at 1 within each ``by`` group; tied values share
-    ``before + (n + 1) / 2``.
+    ``value`` is one ordering column or a list of them.  Ranks start at 1
+    within each ``by`` group; tied values share ``before + (n + 1) / 2``.
     """
     by = list(by)
+    order = [value] if isinstance(value, str) else list(value)
     spark = counts.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(parts, *[F.col(c) for c in by], F.col(value)).withColumn(
+    ranged = counts.repartitionByRange(parts, *[F.col(c) for c in by + order]).withColumn(
         "_pid", F.spark_partition_id())
-    within = Window.partitionBy(*by, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy(*by, "_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_cum", F.sum(count_col).over(within))
     totals = ranged.groupBy(*by, "_pid").agg(F.sum(count_col).alias("_tot"))
     earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -51,4 +52,16 @@ def rank_sum_stats(df: DataFrame, value: str, group: str, first, second, by: Seq
         F.sum("n_first").alias("n1"),
         (F.sum("n") - F.sum("n_first")).alias("n2"),
         F.sum(F.col("n_first") * F.col("avg_rank")).alias("r1"),
-        F.sum(n * n * n - n).alias("tie_sum"))
+        F.sum(n * n * n - n).alias("tie_sum"),
+        F.sum(F.col("n_first").cast("double") * (F.col("n") - F.col("n_first"))).alias("tied_pairs"))
+
+
+def row_index(df: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``idx``: 0-based position of each row within ``by`` in the order of ``order``.
+
+    ``order`` must identify rows uniquely within ``by``.  Distributed: no
+    window spans a whole group.
+    """
+    counts = df.withColumn("n", F.lit(1))
+    ranked = value_ranks(counts, list(order), by)
+    return ranked.withColumn("idx", (F.col("avg_rank") - 1).cast("long")).drop("n", "avg_rank")

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tidemark.functions import dist
 from tidemark.operators.ranks import rank_sum_stats
 
-_NULL = F.lit(None).cast("double")
+
+def _null():
+    return F.lit(None).cast("double")
 
 
 def two_sample_moments(df: DataFrame, value: str, group: str, first, second, by: Sequence[str] = ()) -> DataFrame:
@@ -38,8 +40,8 @@ def welch_columns(alternative: str = "two-sided") -> list:
     se2_2 = F.col("var2") / F.col("n2")
     se2 = se2_1 + se2_2
     degenerate = se2.isNull() | (se2 <= 0)
-    t = F.when(degenerate, _NULL).otherwise((F.col("mean1") - F.col("mean2")) / F.sqrt(se2))
-    df_ = F.when(degenerate, _NULL).otherwise(
+    t = F.when(degenerate, _null()).otherwise((F.col("mean1") - F.col("mean2")) / F.sqrt(se2))
+    df_ = F.when(degenerate, _null()).otherwise(
         se2 * se2 / (se2_1 * se2_1 / (F.col("n1") - 1) + se2_2 * se2_2 / (F.col("n2") - 1)))
     return [t.alias("t"), df_.alias("df")]
 
@@ -49,7 +51,7 @@ def student_columns() -> list:
     n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
     pooled = ((n1 - 1) * F.col("var1") + (n2 - 1) * F.col("var2")) / (n1 + n2 - 2)
     se = F.sqrt(pooled * (1.0 / n1 + 1.0 / n2))
-    t = F.when(se.isNull() | (se <= 0), _NULL).otherwise((F.col("mean1") - F.col("mean2")) / se)
+    t = F.when(se.isNull() | (se <= 0), _null()).otherwise((F.col("mean1") - F.col("mean2")) / se)
     return [t.alias("t"), (n1 + n2 - 2).alias("df")]
 
 
@@ -103,7 +105,7 @@ def mann_whitney(df: DataFrame, value: str, group: str, first, second, by: Seque
         sigma = F.sqrt(n1 * n2 * (big_n + 1) / 12.0)
         z = (F.least(F.col("u1"), F.col("u2")) - mu) / sigma
         p = dist.norm_two_sided(F.col("z"))
-    s = s.withColumn("z", F.when(sigma.isNull() | (sigma <= 0), _NULL).otherwise(z))
+    s = s.withColumn("z", F.when(sigma.isNull() | (sigma <= 0), _null()).otherwise(z))
     return s.withColumn("p_value", p)
 
 
@@ -119,7 +121,7 @@ def proportion_z_test(df: DataFrame, outcome: str, group: str, first, second, by
     m = m.withColumn("rate_0", F.col("x_0") / n0).withColumn("rate_1", F.col("x_1") / n1)
     pooled = (F.col("x_0") + F.col("x_1")) / (n0 + n1)
     se = F.sqrt(pooled * (1 - pooled) * (1.0 / n0 + 1.0 / n1))
-    z = F.when((pooled <= 0) | (pooled >= 1), _NULL).otherwise((F.col("rate_1") - F.col("rate_0")) / se)
+    z = F.when((pooled <= 0) | (pooled >= 1), _null()).otherwise((F.col("rate_1") - F.col("rate_0")) / se)
     return m.withColumn("z", z).withColumn("p_value", dist.norm_two_sided(F.col("z")))
 
 
