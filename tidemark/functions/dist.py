@@ -102,7 +102,8 @@ def with_t_quantile(frame: DataFrame, name: str, p, dof, newton_steps: int = 6)
     Cornish-Fisher start is refined by Newton steps on the exact CDF; each
     step is its own projection so the expression stays small.
     """
-    p, dof = _d(p), _d(dof)
+    p = _d(p)
+    dof = F.when(_d(dof) > 0, _d(dof))
     z = norm_ppf(p)
     g1 = (z ** 3 + z) / 4.0
     g2 = (5 * z ** 5 + 16 * z ** 3 + 3 * z) / 96.0
