@@ -108,14 +108,15 @@ def user_day_counters(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return joined.fillna(0, subset=SLICE_COUNTERS)
 
 
-def daily_slices(feed: DataFrame, messages: DataFrame) -> DataFrame:
+def daily_slices(feed: DataFrame, messages: DataFrame, attrs: DataFrame | None = None) -> DataFrame:
     """The six counters summed per (event_date, dimension, dimension_value) for os, gender and age.
 
     One pass with grouping sets instead of three group-bys over the per-user
-    table; a NULL attribute stays its own group.
+    table; a NULL attribute stays its own group.  ``attrs`` (user_id, gender,
+    age, os) defaults to the attributes found in ``feed`` and ``messages``.
     """
     per_user = user_day_counters(feed, messages)
-    attrs = user_attributes(feed, messages)
+    attrs = user_attributes(feed, messages) if attrs is None else attrs
     enriched = per_user.join(attrs, "user_id", "left").select(
         "event_date", *SLICE_COUNTERS, *[F.col(d).cast("string").alias(d) for d in SLICE_DIMENSIONS])
     sums = [F.sum(c).cast("long").alias(c) for c in SLICE_COUNTERS]

@@ -28,17 +28,16 @@ def build_session(master: str = "local[*]", app: str = "tidemark", shuffle_parti
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared checkpoint folder for streaming state and lineage-cutting tables.
 
-    Streaming checkpoints and lineage-cutting tables go below it.  The setting
-    is read from the session; it is an error to run a job that needs it when
-    neither the configuration nor ``SparkContext.setCheckpointDir`` provided one.
+    It is the folder the cluster names in ``spark.checkpoint.dir`` (or set
+    with ``SparkContext.setCheckpointDir``).  When the session names none,
+    a ``_checkpoints`` folder beside the job outputs in the warehouse is
+    used, which is shared storage wherever the warehouse is.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs need a shared checkpoint folder")
+        path = f"{output_root(spark)}/_checkpoints"
     return path.rstrip("/")
 
 

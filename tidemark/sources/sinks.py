@@ -10,15 +10,15 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Create the table if missing; replace exactly the partitions present in ``df``.
 
     Dynamic partition overwrite makes a rerun of a date replace that date
     instead of appending to it, and leaves all other dates untouched.
     """
-    (df.repartition(partition_col).write.mode("overwrite")
+    (df.repartition(*partition_cols).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col).parquet(path))
+       .partitionBy(*partition_cols).parquet(path))
 
 
 def export_csv(df: DataFrame, path: str, encoding: str = "UTF-8", sep: str = ",") -> None:
