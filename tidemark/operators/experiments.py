@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.random import poisson_one, uniform
-from tidemark.operators.frames import safe_div
+from tidemark.operators.frames import safe_div, spread
 from tidemark.operators.metrics import is_like, is_view
 from tidemark.operators.ranks import row_index
 
@@ -94,7 +94,7 @@ def poisson_bootstrap(units: DataFrame, control, test, replicates: int = 2000, s
 
     Returns one row per replicate: ctr_control, ctr_test, diff (test minus control).
     """
-    arms = units.where(F.col(group).isin(control, test)).select("user_id", group, "likes", "views")
+    arms = spread(units.where(F.col(group).isin(control, test)).select("user_id", group, "likes", "views"), "user_id")
     reps = arms.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
     w = poisson_one(uniform(seed, F.col("replicate").cast("long"), F.col("user_id")))
     weighted = reps.withColumn("w", w)
@@ -174,36 +174,58 @@ def bootstrap_median_of_differences(df: DataFrame, value: str, arm: str, first,
     return base.groupBy("replicate").agg(F.median(F.col("v_x") - F.col("v_y")).alias("stat"))
 
 
-def draw_without_replacement(units: DataFrame, sizes: DataFrame, replicates: int, seed: int,
-                             strata: Sequence[str], id_col: str, margin_sd: float = 8.0) -> DataFrame:
-    """For each replicate, the ``k`` units with the smallest hash key per stratum (a uniform k-subset).
+def sample_moments_without_replacement(units: DataFrame, sizes: DataFrame, replicates: int, seed: int,
+                                       strata: Sequence[str], id_col: str, margin_sd: float = 8.0) -> DataFrame:
+    """Count, sum and sum of squares of ``value`` over a uniform k-subset per replicate and stratum.
 
-    ``units`` has (strata..., id_col, value); ``sizes`` gives (strata..., n, k).
-    A unit enters a replicate only if its key is below a threshold chosen so
-    that, with overwhelming probability, at least k units pass; the
-    per-(replicate, stratum) top-k then runs on the survivors only.  If any
-    replicate falls short the draw is redone without the threshold, which
-    selects the very same units, so the result is always exact.
+    ``units`` has (strata..., id_col, value); ``sizes`` gives (strata..., n, k)
+    for the strata to draw from (a short list, read to the driver).  Each
+    unit gets a key per replicate, a hash of (seed, replicate, unit), and the
+    k smallest keys form the draw.  Only units whose key is below a
+    threshold, chosen so that at least k pass with overwhelming probability,
+    reach the per-(replicate, stratum) ranking; rows stay narrow and the
+    limits are literals, so the ranking is a cheap group-limited sort.  If
+    any replicate falls short of k candidates the draw is redone without the
+    threshold, which selects the very same units.
     """
     strata = list(strata)
-    k = F.col("k").cast("double")
-    sized = sizes.withColumn("_t", F.least(F.lit(1.0), (k + margin_sd * F.sqrt(k) + 10) / F.col("n")))
-
-    def pick(use_threshold: bool) -> DataFrame:
-        rows = units.join(sized, strata, "inner").select(
-            *strata, id_col, "value", "k", "_t",
-            F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
+    plan = sizes.collect()
+    if not plan:
+        return units.sparkSession.createDataFrame(
+            [], ", ".join([f"{k} {t}" for k, t in units.select(*strata).dtypes] +
+                          ["replicate INT", "n BIGINT", "s1 DOUBLE", "s2 DOUBLE"]))
+
+    def per_stratum(values):
+        expr = None
+        for row, v in zip(plan, values):
+            cond = None
+            for c in strata:
+                term = F.col(c) == F.lit(row[c])
+                cond = term if cond is None else cond & term
+            expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
+        return expr
+
+    ks = [int(r["k"]) for r in plan]
+    thresholds = [min(1.0, (k + margin_sd * k ** 0.5 + 10) / r["n"]) if r["n"] else 1.0 for k, r in zip(ks, plan)]
+    limit = F.lit(ks[0]) if len(set(ks)) == 1 else per_stratum(ks)
+    keys = ["replicate", *strata]
+    base = spread(units.select(*strata, id_col, F.col("value").cast("double").alias("value")), id_col)
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def draw(threshold: bool) -> DataFrame:
+        rows = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
         rows = rows.withColumn("_u", uniform(seed, F.col("replicate").cast("long"), F.col(id_col).cast("long")))
-        if use_threshold:
-            rows = rows.where(F.col("_u") < F.col("_t"))
-        w = Window.partitionBy("replicate", *strata).orderBy("_u", id_col)
-        return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.col("k")).drop("_t", "_u", "_rn")
-
-    picked = pick(True).persist(StorageLevel.MEMORY_AND_DISK)
-    check = (picked.groupBy("replicate", *strata).agg(F.count(F.lit(1)).alias("_got"), F.first("k").alias("k"))
-             .agg(F.count(F.lit(1)).alias("cells"), F.count_if(F.col("_got") < F.col("k")).alias("short")).first())
-    expected = sized.where(F.col("k") > 0).count() * replicates
+        if threshold:
+            rows = rows.where(F.col("_u") < per_stratum(thresholds))
+        order = Window.partitionBy(*keys).orderBy("_u", id_col)
+        picked = rows.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= limit)
+        v = F.col("value")
+        return picked.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(v).alias("s1"), F.sum(v * v).alias("s2"))
+
+    out = draw(True).withColumn("_k", limit).persist(StorageLevel.MEMORY_AND_DISK)
+    check = out.agg(F.count(F.lit(1)).alias("cells"), F.count_if(F.col("n") < F.col("_k")).alias("short")).first()
+    expected = replicates * sum(1 for k in ks if k > 0)
     if check["short"] or check["cells"] < expected:
-        picked.unpersist()
-        picked = pick(False)
-    return picked
+        out.unpersist()
+        out = draw(False).withColumn("_k", limit).persist(StorageLevel.MEMORY_AND_DISK)
+    return out.drop("_k")

@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 from tidemark.functions.random import uniform
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a small table over all cores before it is expanded (replicates, grids).
+
+    Adaptive execution packs a small shuffle output into one partition; a
+    10,000-fold explode of it would then run in a single task.  An explicit
+    partition count is kept as asked.
+    """
+    spark = df.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(parts, *[F.col(k) for k in keys]) if keys else df.repartition(parts)
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows identical in every column count once (re-deliveries of the same event)."""
     return df.dropDuplicates()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import dist
+from tidemark.operators.frames import spread
 from tidemark.operators.ranks import row_index
 
 
@@ -80,7 +81,7 @@ def kernel_density(df: DataFrame, value: str, by: str, points: int = 100) -> Dat
     bw = v.groupBy(by).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("x").alias("_s")).withColumn(
         "_h", F.when((F.col("_n") >= 2) & (F.col("_s") > 0), F.col("_s") * F.pow(F.col("_n"), -0.2)))
     grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    expanded = v.join(bw, by, "inner").select(by, "x", "_n", "_h", grid)
+    expanded = spread(v.join(bw, by, "inner")).select(by, "x", "_n", "_h", grid)
     g = F.lit(lo) + F.col("point") * F.lit(step)
     kernel = F.exp(-0.5 * ((g - F.col("x")) / F.col("_h")) ** 2) / (F.col("_h") * math.sqrt(2 * math.pi))
     dens = expanded.groupBy(by, "point").agg(F.avg(kernel).alias("density"), F.first("_h").alias("_h"))

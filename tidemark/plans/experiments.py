@@ -283,6 +283,19 @@ def ab_linearized_likes(spark: SparkSession, data_dir: str, pairs=((0, 3), (1, 2
     return out
 
 
+def _arm_moments(m: DataFrame, arm: str, first, second, by) -> DataFrame:
+    """Pivot per-arm (n, s1, s2) sums into n, mean and sample variance columns of two samples."""
+    agg = []
+    for tag, label in (("1", first), ("2", second)):
+        pick = F.col(arm) == F.lit(label)
+        n = F.sum(F.when(pick, F.col("n")))
+        s1 = F.sum(F.when(pick, F.col("s1")))
+        s2 = F.sum(F.when(pick, F.col("s2")))
+        agg += [n.alias(f"n{tag}"), (s1 / n).alias(f"mean{tag}"),
+                F.when(n > 1, (s2 - s1 * s1 / n) / (n - 1)).alias(f"var{tag}")]
+    return m.groupBy(*by).agg(*agg)
+
+
 def aa_feed_validation(spark: SparkSession, data_dir: str, groups=(0, 1), tests: int = 10000, size: int = 500,
                        alpha: float = 0.05, seed: int = SEED) -> DataFrame:
     """A/A check: repeated Welch tests on per-user CTR of users drawn without replacement from each group."""
@@ -290,10 +303,11 @@ def aa_feed_validation(spark: SparkSession, data_dir: str, groups=(0, 1), tests:
         F.col("exp_group").alias("arm"), "user_id", (F.col("likes") / F.col("views")).alias("value"))
     sizes = u.groupBy("arm").agg(F.count(F.lit(1)).alias("n")).withColumn("k", F.least(F.col("n"), F.lit(size)))
     counts = {r["arm"]: r["n"] for r in sizes.collect()}
-    picked = X.draw_without_replacement(u, sizes, tests, seed, ["arm"], "user_id")
-    w = S.welch_test(picked, "value", "arm", groups[0], groups[1], ["replicate"])
+    m = X.sample_moments_without_replacement(u, sizes, tests, seed, ["arm"], "user_id")
+    w = _arm_moments(m, "arm", groups[0], groups[1], ["replicate"]).select("*", *S.welch_columns())
+    w = w.withColumn("p_value", S.p_value())
     rate = w.agg(F.avg(F.coalesce((F.col("p_value") <= alpha).cast("double"), F.lit(0.0))).alias("fpr")).first()["fpr"]
-    picked.unpersist()
+    m.unpersist()
     return spark.createDataFrame(
         [(groups[0], groups[1], counts.get(groups[0], 0), counts.get(groups[1], 0), tests, rate,
           rate is not None and rate <= alpha)],
@@ -309,10 +323,18 @@ def aa_fpr_by_version(spark: SparkSession, data_dir: str, tests: int = 500, frac
     both = stats.groupBy("version").agg(F.count_if(F.col("variant").isin(0, 1)).alias("_arms")).where(F.col("_arms") == 2)
     stats = stats.where(F.col("variant").isin(0, 1)).join(both.select("version"), "version", "left_semi")
     sizes = stats.withColumn("k", F.least(F.lit(cap), F.floor(frac * F.col("n"))).cast("long"))
-    picked = X.draw_without_replacement(aa.join(both.select("version"), "version", "left_semi"),
-                                        sizes.select("version", "variant", "n", "k"), tests, seed,
-                                        ["version", "variant"], "uid")
-    z = S.proportion_z_test(picked, "value", "variant", 0, 1, ["version", "replicate"])
+    m = X.sample_moments_without_replacement(aa.join(both.select("version"), "version", "left_semi"),
+                                             sizes.select("version", "variant", "n", "k"), tests, seed,
+                                             ["version", "variant"], "uid")
+    pick0, pick1 = F.col("variant") == 0, F.col("variant") == 1
+    z = m.groupBy("version", "replicate").agg(
+        F.sum(F.when(pick0, F.col("n"))).alias("n_0"), F.sum(F.when(pick0, F.col("s1"))).alias("x_0"),
+        F.sum(F.when(pick1, F.col("n"))).alias("n_1"), F.sum(F.when(pick1, F.col("s1"))).alias("x_1"))
+    pooled = (F.col("x_0") + F.col("x_1")) / (F.col("n_0") + F.col("n_1"))
+    se = F.sqrt(pooled * (1 - pooled) * (1.0 / F.col("n_0") + 1.0 / F.col("n_1")))
+    zstat = F.when((pooled <= 0) | (pooled >= 1), F.lit(None).cast("double")).otherwise(
+        (F.col("x_1") / F.col("n_1") - F.col("x_0") / F.col("n_0")) / se)
+    z = z.withColumn("p_value", dist.norm_two_sided(zstat))
     fpr = z.groupBy("version").agg(
         F.avg(F.coalesce((F.col("p_value") <= alpha).cast("double"), F.lit(0.0))).alias("fpr"))
     wide = sizes.groupBy("version").agg(*[
