@@ -16,6 +16,8 @@ CASES = [
     (T.crosstab_margins, T.CROSSTAB_MARGINS_SQL),
     (T.odds_by_level, T.ODDS_BY_LEVEL_SQL),
     (T.mosaic_shares, T.MOSAIC_SHARES_SQL),
+    (T.chi2_residuals, T.CHI2_RESIDUALS_SQL),
+    (T.max_residual_cell, T.MAX_RESIDUAL_CELL_SQL),
 ]
 
 

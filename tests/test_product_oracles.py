@@ -17,6 +17,8 @@ CASES = [
     (P.interval_metrics, P.INTERVAL_METRICS_SQL),
     (P.daily_slices_etl, P.DAILY_SLICES_SQL),
     (P.feed_daily_report, P.FEED_DAILY_REPORT_SQL),
+    (P.alert_scan, P.ALERT_SCAN_SQL),
+    (P.sigma_anomalies, P.SIGMA_ANOMALIES_SQL),
 ]
 
 

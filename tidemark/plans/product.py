@@ -239,6 +239,24 @@ def alert_messages(alerts: DataFrame) -> DataFrame:
     return alerts.withColumn("message", text)
 
 
+ALERT_SCAN_SQL = """
+WITH f AS (SELECT DISTINCT * FROM feed_actions),
+b AS (SELECT time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time)) AS bucket_start,
+             count(DISTINCT user_id)::DOUBLE AS users, (count(*) FILTER (WHERE action = 'view'))::DOUBLE AS views,
+             (count(*) FILTER (WHERE action = 'like'))::DOUBLE AS likes FROM f GROUP BY 1),
+l AS (UNPIVOT b ON users, views, likes INTO NAME metric VALUE value),
+q AS (SELECT *, count(value) OVER w5 AS c, quantile_cont(value, 0.25) OVER w5 AS q25,
+             quantile_cont(value, 0.75) OVER w5 AS q75, lag(value) OVER (PARTITION BY metric ORDER BY bucket_start) AS prev
+      FROM l WINDOW w5 AS (PARTITION BY metric ORDER BY bucket_start ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)),
+e AS (SELECT *, CASE WHEN c = 5 THEN q75 + 4 * (q75 - q25) END AS up, CASE WHEN c = 5 THEN q25 - 4 * (q75 - q25) END AS lo FROM q),
+m AS (SELECT *, avg(up) OVER w3 AS upper, avg(lo) OVER w3 AS lower
+      FROM e WINDOW w3 AS (PARTITION BY metric ORDER BY bucket_start ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+SELECT bucket_start, metric, value, lower, upper,
+       CASE WHEN prev IS NULL OR prev = 0 THEN NULL ELSE abs(1 - value / prev) END AS deviation
+FROM m WHERE value > upper OR value < lower
+"""
+
+
 def alert_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """15-minute feed users, views and likes scored against the preceding buckets; alert rows."""
     buckets = M.interval_metrics(load(spark, data_dir, "feed_actions", distinct=True), 15, fill=False)
@@ -247,6 +265,20 @@ def alert_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.drop("message")
 
 
+SIGMA_ANOMALIES_SQL = """
+WITH f AS (SELECT DISTINCT * FROM feed_actions),
+d AS (SELECT action, CAST(timezone('UTC', time) AS DATE) AS event_date, count(*) AS value FROM f GROUP BY 1, 2),
+cal AS (SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS event_date FROM d),
+s AS (SELECT a.action, cal.event_date, coalesce(d.value, 0) AS value
+      FROM cal CROSS JOIN (VALUES ('view'), ('like')) a(action) LEFT JOIN d USING (action, event_date)),
+m AS (SELECT *, CASE WHEN count(value) OVER w = 3 THEN avg(value) OVER w END AS mean
+      FROM s WINDOW w AS (PARTITION BY action ORDER BY event_date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)),
+g AS (SELECT *, stddev_pop(value - mean) OVER (PARTITION BY action) AS sigma FROM m)
+SELECT action, event_date, value, mean, mean - 2.576 * sigma AS lower, mean + 2.576 * sigma AS upper
+FROM g WHERE value > mean + 2.576 * sigma OR value < mean - 2.576 * sigma
+"""
+
+
 def sigma_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose views or likes leave the trailing 3-day mean +/- 2.576 residual deviations."""
     feed = load(spark, data_dir, "feed_actions", distinct=True)

@@ -73,12 +73,39 @@ def histogram_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.histogram(_payers(spark, data_dir), "revenue", "testgroup", 20)
 
 
+KERNEL_DENSITY_SQL = """
+WITH x AS (SELECT testgroup, ln(revenue) AS x FROM revenue_test WHERE revenue > 0),
+b AS (SELECT min(x) AS lo, max(x) AS hi FROM x),
+h AS (SELECT testgroup, CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 THEN stddev_samp(x) * pow(count(*), -0.2) END AS h
+      FROM x GROUP BY 1),
+g AS (SELECT h.testgroup, h.h, p.point, b.lo + p.point * (b.hi - b.lo) / 99 AS x_grid
+      FROM h, b, (SELECT unnest(range(0, 100))::INTEGER AS point) p)
+SELECT g.testgroup, g.point, g.x_grid,
+       CASE WHEN g.h IS NULL THEN NULL
+            ELSE avg(exp(-0.5 * ((g.x_grid - x.x) / g.h) ^ 2) / (g.h * sqrt(2 * pi()))) END AS density
+FROM g JOIN x USING (testgroup) GROUP BY g.testgroup, g.point, g.x_grid, g.h
+"""
+
+
 def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of log payer revenue per arm on a 100-point grid."""
     p = _payers(spark, data_dir).withColumn("log_revenue", F.ln("revenue"))
     return PR.kernel_density(p, "log_revenue", "testgroup", 100)
 
 
+BOX_PLOT_STATS_SQL = """
+WITH l AS (SELECT room_type, TRY_CAST(nullif(trim(replace(replace(price, '$', ''), ',', '')), '') AS DOUBLE) AS p FROM listings),
+v AS (SELECT * FROM l WHERE p IS NOT NULL),
+q AS (SELECT room_type, count(*) AS n, quantile_cont(p, 0.25) AS q1, quantile_cont(p, 0.5) AS median,
+             quantile_cont(p, 0.75) AS q3 FROM v GROUP BY 1),
+w AS (SELECT q.room_type, min(p) FILTER (WHERE p >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+             max(p) FILTER (WHERE p <= q3 + 1.5 * (q3 - q1)) AS whisker_high FROM v JOIN q USING (room_type) GROUP BY 1)
+SELECT q.room_type, n, q1, median, q3, q3 - q1 AS iqr, whisker_low, whisker_high,
+       (SELECT count(*) FROM v WHERE v.room_type = q.room_type AND (p < whisker_low OR p > whisker_high)) AS outliers
+FROM q JOIN w USING (room_type)
+"""
+
+
 def box_plot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of listing price per room type."""
     l = load(spark, data_dir, "listings").withColumn("p", parse_money("price"))

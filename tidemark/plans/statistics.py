@@ -161,6 +161,29 @@ def chi2_independence(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.chi2_independence(aa, "experiment_variant", "purchase", ["stratum"])
 
 
+_RESIDUALS_SQL = """
+WITH c AS (SELECT room_type, experiences_offered, count(*) AS o FROM listings GROUP BY 1, 2),
+g AS (SELECT r.room_type, e.experiences_offered, coalesce(c.o, 0) AS observed
+      FROM (SELECT DISTINCT room_type FROM listings) r CROSS JOIN (SELECT DISTINCT experiences_offered FROM listings) e
+      LEFT JOIN c USING (room_type, experiences_offered)),
+t AS (SELECT *, sum(observed) OVER (PARTITION BY room_type) * sum(observed) OVER (PARTITION BY experiences_offered)
+                / sum(observed) OVER () AS expected FROM g),
+r AS (SELECT *, (observed - expected) / sqrt(expected) AS residual FROM t)
+"""
+
+CHI2_RESIDUALS_SQL = "WITH " + _RESIDUALS_SQL.strip()[len("WITH "):] + """
+SELECT room_type, experiences_offered, observed, expected, residual,
+       CASE WHEN residual < -4 THEN '<-4' WHEN residual < -2 THEN '-4..-2' WHEN residual < 0 THEN '-2..0'
+            WHEN residual < 2 THEN '0..2' WHEN residual < 4 THEN '2..4' ELSE '>=4' END AS band
+FROM r
+"""
+
+MAX_RESIDUAL_CELL_SQL = "WITH " + _RESIDUALS_SQL.strip()[len("WITH "):] + """
+SELECT room_type, experiences_offered, observed, expected, residual FROM r
+ORDER BY residual DESC, room_type, experiences_offered LIMIT 1
+"""
+
+
 def chi2_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson residuals of room type by offered experience, with bands."""
     return C.pearson_residuals(load(spark, data_dir, "listings"), "room_type", "experiences_offered")
