@@ -24,7 +24,7 @@ def test_partition_overwrite_touches_only_given_dates(spark):
     base = spark.createDataFrame([("2024-01-01", 1), ("2024-01-02", 2)], "d STRING, v INT")
     overwrite_partitions(base, path, "d")
     overwrite_partitions(spark.createDataFrame([("2024-01-02", 5)], "d STRING, v INT"), path, "d")
-    got = sorted((r.d, r.v) for r in spark.read.parquet(path).collect())
+    got = sorted((str(r.d), r.v) for r in spark.read.parquet(path).collect())
     assert got == [("2024-01-01", 1), ("2024-01-02", 5)]
 
 
