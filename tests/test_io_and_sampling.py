@@ -37,8 +37,8 @@ def test_csv_with_decimal_commas_and_export_round_trip(spark):
         fh.write("treatment;3,25\n")
         fh.write("treatment;n/a\n")  # an unreadable number becomes NULL
     df = read_csv(spark, src, "variant STRING, value STRING", sep=";", decimal_comma_columns=("value",))
-    rows = sorted((r.variant, r.value) for r in df.collect())
-    assert rows == [("control", 10.5), ("treatment", None), ("treatment", 3.25)]
+    rows = sorted(((r.variant, r.value) for r in df.collect()), key=lambda t: (t[0], t[1] is None, t[1] or 0))
+    assert rows == [("control", 10.5), ("treatment", 3.25), ("treatment", None)]
     export_csv(df, os.path.join(folder, "out"))
     back = spark.read.option("header", True).csv(os.path.join(folder, "out"))
     assert back.count() == 3
