@@ -135,19 +135,31 @@ def long_metrics(wide: DataFrame, date_col: str, metrics: Sequence[str]) -> Data
     return cast.unpivot([date_col], list(metrics), "metric", "value")
 
 
+def day_number(date_col: str):
+    return F.datediff(F.col(date_col), F.lit("1970-01-01").cast("date"))
+
+
+def value_days_before(value_col: str, date_col: str, days: int, keys: Sequence[str] = ()):
+    """The value on the calendar day ``days`` before this row's date (NULL if that day has no row).
+
+    A range frame on the day number selects exactly that day, so gaps in the
+    dates are respected and the daily table is read once.  The window spans
+    one row per date and key.
+    """
+    w = Window.partitionBy(*keys).orderBy(day_number(date_col)).rangeBetween(-days, -days)
+    return F.max(F.col(value_col)).over(w)
+
+
 def period_change(long: DataFrame, date_col: str = "event_date", keys: Sequence[str] = ("metric",),
                   lags: Sequence[int] = (1, 7), names: Sequence[str] = ("day_change", "week_change")) -> DataFrame:
     """Relative change against the calendar day ``lag`` days before (not the previous row).
 
-    The daily table is joined to itself shifted by each lag; a missing,
-    zero or NULL earlier value gives NULL.
+    A missing, zero or NULL earlier value gives NULL.
     """
     keys = list(keys)
     out = long
     for lag, name in zip(lags, names):
-        prev = long.select(*keys, F.date_add(F.col(date_col), lag).alias(date_col), F.col("value").alias("_prev"))
-        out = out.join(prev, keys + [date_col], "left").withColumn(
-            name, relative_change(F.col("value"), F.col("_prev"))).drop("_prev")
+        out = out.withColumn(name, relative_change(F.col("value"), value_days_before("value", date_col, lag, keys)))
     return out.select(date_col, *keys, "value", *names)
 
 

@@ -163,7 +163,10 @@ SELECT *, sum(new_users) OVER (ORDER BY first_date)::BIGINT AS cumulative_users
 def first_seen(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Each user's earliest feed or sent-message time, and the source of that row (ties: smallest)."""
     rows = feed.select("user_id", "time", "source").unionByName(messages.select("user_id", "time", "source"))
-    first = rows.groupBy("user_id").agg(F.min(F.struct("time", "source")).alias("_f"))
+    # A hash aggregate reduces the log to one row per (user, source) first; only that small table
+    # goes through the (sort-based) minimum over (time, source).
+    per_source = rows.groupBy("user_id", "source").agg(F.min("time").alias("time"))
+    first = per_source.groupBy("user_id").agg(F.min(F.struct("time", "source")).alias("_f"))
     return first.select("user_id", F.col("_f.time").alias("first_time"), F.col("_f.source").alias("source"),
                         utc_date(F.col("_f.time")).alias("first_date"))
 
@@ -364,20 +367,21 @@ FEED_REPORT_COLUMNS = ["dau", "views", "likes", "ctr"]
 
 
 def feed_report_frame(feed: DataFrame, as_of: date, days: int = 8) -> DataFrame:
-    """One row per date of the window with the KPIs and their day and week changes."""
+    """One row per date of the window with the KPIs and their day and week changes.
+
+    The KPIs are computed once, for the window and the week before it (the
+    earlier dates feed the week-over-week changes), and the changes are
+    range windows over that one-row-per-date table.
+    """
     first, last = _report_window(as_of, days)
-    scoped = feed.where(time_range("time", first - timedelta(days=7), last))
-    kpis = M.feed_kpis(scoped)
-    long = M.long_metrics(kpis, "event_date", FEED_REPORT_COLUMNS)
-    changes = M.period_change(long).where(F.col("event_date").between(F.lit(first), F.lit(last)))
-    wide = changes.groupBy("event_date").pivot("metric", FEED_REPORT_COLUMNS).agg(
-        F.first("day_change").alias("day_change"), F.first("week_change").alias("week_change"))
-    base = kpis.where(F.col("event_date").between(F.lit(first), F.lit(last)))
-    out = base.join(wide, "event_date", "left")
-    cols = []
+    kpis = M.feed_kpis(feed.where(time_range("time", first - timedelta(days=7), last)))
+    changes = []
     for m in FEED_REPORT_COLUMNS:
-        cols += [F.col(f"{m}_day_change"), F.col(f"{m}_week_change")]
-    return out.select("event_date", "dau", "views", "likes", "events", "posts", "ctr", "likes_per_user", *cols)
+        for lag, suffix in ((1, "day_change"), (7, "week_change")):
+            prev = M.value_days_before(m, "event_date", lag)
+            changes.append(M.relative_change(F.col(m), prev).alias(f"{m}_{suffix}"))
+    out = kpis.select("event_date", "dau", "views", "likes", "events", "posts", "ctr", "likes_per_user", *changes)
+    return out.where(F.col("event_date").between(F.lit(first), F.lit(last)))
 
 
 def feed_report_text(report: DataFrame) -> DataFrame:
