@@ -262,25 +262,39 @@ def ab_ctr_methods(spark: SparkSession, data_dir: str, control: int = 1, test: i
 
 
 def ab_linearized_likes(spark: SparkSession, data_dir: str, pairs=((0, 3), (1, 2))) -> DataFrame:
-    """Linearized-likes Welch test per (control, test) pair, with the raw-CTR test for comparison."""
+    """Linearized-likes Welch test per (control, test) pair, with the raw-CTR test for comparison.
+
+    One aggregation per group yields the control CTRs; a second yields, per
+    group, the moments of every pair's linearized metric and of raw CTR, so
+    the unit table is scanned twice however many pairs are tested.
+    """
     u = units(spark, data_dir)
-    frames = []
+    groups = sorted({g for pair in pairs for g in pair})
+    ratios = {r["exp_group"]: (None if not r["v"] else float(r["l"]) / float(r["v"]))
+              for r in u.where(F.col("exp_group").isin(*groups)).groupBy("exp_group").agg(
+                  F.sum("likes").alias("l"), F.sum("views").alias("v")).collect()}
+    controls = sorted({c for c, _ in pairs})
+    lin = {c: F.col("likes") - F.lit(ratios.get(c)).cast("double") * F.col("views") for c in controls}
+    ctr = F.when(F.col("views") > 0, F.col("likes") / F.col("views"))
+    metrics = {**{f"lin{c}": e for c, e in lin.items()}, "ctr": ctr}
+    moments = {r["exp_group"]: r for r in u.where(F.col("exp_group").isin(*groups)).groupBy("exp_group").agg(*[
+        agg for name, e in metrics.items() for agg in
+        (F.count(e).alias(f"n_{name}"), F.avg(e).alias(f"m_{name}"), F.var_samp(e).alias(f"v_{name}"))]).collect()}
+    rows = []
     for control, test in pairs:
-        g = X.control_ratio(u, control)
-        lin = X.linearize(u.where(F.col("exp_group").isin(control, test)), g)
-        w = S.welch_test(lin, "linearized", "exp_group", test, control)
-        raw = S.welch_test(lin.where(F.col("views") > 0).withColumn("ctr", F.col("likes") / F.col("views")),
-                           "ctr", "exp_group", test, control).select(F.col("t").alias("raw_t"),
-                                                                     F.col("p_value").alias("raw_p"))
-        row = w.withColumn("_k", F.lit(1)).join(raw.withColumn("_k", F.lit(1)), "_k").select(
-            F.lit(control).alias("control"), F.lit(test).alias("test"), F.col("n2").alias("n_control"),
-            F.col("n1").alias("n_test"), F.col("mean2").alias("mean_control"), F.col("mean1").alias("mean_test"),
-            "t", "p_value", "raw_t", "raw_p")
-        frames.append(row)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        for name, kind in ((f"lin{control}", "linearized"), ("ctr", "raw")):
+            t, c = moments.get(test), moments.get(control)
+            rows.append((control, test, kind) + tuple(
+                None if r is None else r[f"{p}_{name}"] for r in (t, c) for p in ("n", "m", "v")))
+    m = spark.createDataFrame(rows, "control INT, test INT, kind STRING, n1 BIGINT, mean1 DOUBLE, var1 DOUBLE, "
+                                    "n2 BIGINT, mean2 DOUBLE, var2 DOUBLE")
+    w = m.select("*", *S.welch_columns()).withColumn("p_value", S.p_value())
+    lin_rows = w.where(F.col("kind") == "linearized")
+    raw_rows = w.where(F.col("kind") == "raw").select("control", "test", F.col("t").alias("raw_t"),
+                                                      F.col("p_value").alias("raw_p"))
+    return lin_rows.join(raw_rows, ["control", "test"]).select(
+        "control", "test", F.col("n2").alias("n_control"), F.col("n1").alias("n_test"),
+        F.col("mean2").alias("mean_control"), F.col("mean1").alias("mean_test"), "t", "p_value", "raw_t", "raw_p")
 
 
 def _arm_moments(m: DataFrame, arm: str, first, second, by) -> DataFrame:
