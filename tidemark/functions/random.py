@@ -18,12 +18,15 @@ _TWO_53 = float(2 ** 53)
 def uniform(seed: int, *keys) -> Column:
     """A uniform draw in [0, 1) determined by ``seed`` and the key columns.
 
-    Integer keys should be passed as BIGINT: the hash of an INT differs from
-    that of the same value as BIGINT.
+    The seed and keys are joined into one delimited string and hashed, so
+    every component passes through all mixing rounds of the hash.  Chaining
+    the components as successive hash seeds instead leaves the orders that
+    different replicates induce on the same units measurably correlated,
+    which biases resampling tests.
     """
     cols = [k if isinstance(k, Column) else F.lit(k) for k in keys]
-    h = F.xxhash64(F.lit(int(seed)).cast("long"), *cols)
-    return F.pmod(h, F.lit(2 ** 53)).cast("double") / F.lit(_TWO_53)
+    text = F.concat_ws(":", F.lit(str(int(seed))), *[c.cast("string") for c in cols])
+    return F.pmod(F.xxhash64(text), F.lit(2 ** 53)).cast("double") / F.lit(_TWO_53)
 
 
 def poisson_one(u: Column, max_k: int = 20) -> Column:

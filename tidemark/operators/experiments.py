@@ -174,27 +174,14 @@ def bootstrap_median_of_differences(df: DataFrame, value: str, arm: str, first,
     return base.groupBy("replicate").agg(F.median(F.col("v_x") - F.col("v_y")).alias("stat"))
 
 
-def sample_moments_without_replacement(units: DataFrame, sizes: DataFrame, replicates: int, seed: int,
-                                       strata: Sequence[str], id_col: str, margin_sd: float = 8.0) -> DataFrame:
-    """Count, sum and sum of squares of ``value`` over a uniform k-subset per replicate and stratum.
+def _draw_by_threshold(base: DataFrame, strata: list[str], id_col: str, plan: list, replicates: int, seed: int,
+                       margin_sd: float, threshold: bool) -> DataFrame:
+    """Per (replicate, stratum): moments of the k units with the smallest hash keys.
 
-    ``units`` has (strata..., id_col, value); ``sizes`` gives (strata..., n, k)
-    for the strata to draw from (a short list, read to the driver).  Each
-    unit gets a key per replicate, a hash of (seed, replicate, unit), and the
-    k smallest keys form the draw.  Only units whose key is below a
-    threshold, chosen so that at least k pass with overwhelming probability,
-    reach the per-(replicate, stratum) ranking; rows stay narrow and the
-    limits are literals, so the ranking is a cheap group-limited sort.  If
-    any replicate falls short of k candidates the draw is redone without the
-    threshold, which selects the very same units.
+    With ``threshold`` only units whose key is below a bound that at least
+    k units pass with overwhelming probability are ranked.  Work grows with
+    replicates x stratum size, so it serves strata not much larger than k.
     """
-    strata = list(strata)
-    plan = sizes.collect()
-    if not plan:
-        return units.sparkSession.createDataFrame(
-            [], ", ".join([f"{k} {t}" for k, t in units.select(*strata).dtypes] +
-                          ["replicate INT", "n BIGINT", "s1 DOUBLE", "s2 DOUBLE"]))
-
     def per_stratum(values):
         expr = None
         for row, v in zip(plan, values):
@@ -206,26 +193,90 @@ def sample_moments_without_replacement(units: DataFrame, sizes: DataFrame, repli
         return expr
 
     ks = [int(r["k"]) for r in plan]
-    thresholds = [min(1.0, (k + margin_sd * k ** 0.5 + 10) / r["n"]) if r["n"] else 1.0 for k, r in zip(ks, plan)]
     limit = F.lit(ks[0]) if len(set(ks)) == 1 else per_stratum(ks)
-    keys = ["replicate", *strata]
+    rows = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
+    rows = rows.withColumn("_u", uniform(seed, F.col("replicate").cast("long"), F.col(id_col).cast("long")))
+    if threshold:
+        bounds = [min(1.0, (k + margin_sd * k ** 0.5 + 10) / r["n"]) if r["n"] else 1.0 for k, r in zip(ks, plan)]
+        rows = rows.where(F.col("_u") < per_stratum(bounds))
+    order = Window.partitionBy("replicate", *strata).orderBy("_u", id_col)
+    picked = rows.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= limit)
+    v = F.col("value")
+    return picked.groupBy("replicate", *strata).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(v).alias("s1"), F.sum(v * v).alias("s2")).withColumn("_k", limit)
+
+
+def _draw_by_index(units: DataFrame, strata: list[str], id_col: str, row: dict, replicates: int, seed: int) -> DataFrame:
+    """Moments of a uniform k-subset per replicate of one large stratum, drawn as row indices.
+
+    Units are numbered 0..n-1 (a distributed row index); each replicate draws
+    a stream of uniform indices, and the first k distinct ones form the
+    subset (the first k distinct values of an i.i.d. uniform stream are a
+    uniform k-subset).  Work is replicates x (k + margin), whatever n is.
+    """
+    n, k = int(row["n"]), int(row["k"])
+    draws = k + k // 2 + 20
+    cond = None
+    for c in strata:
+        term = F.col(c) == F.lit(row[c])
+        cond = term if cond is None else cond & term
+    members = row_index(units.where(cond), [id_col], strata).select("idx", "value")
+    stream = units.sparkSession.range(replicates * draws).select(
+        (F.col("id") / draws).cast("long").alias("replicate"), F.col("id").alias("_j"))
+    tag = "|".join(str(row[c]) for c in strata)
+    stream = stream.withColumn("idx", F.least(
+        (uniform(seed, F.lit(tag), F.col("_j")) * n).cast("long"), F.lit(n - 1)))
+    first = stream.groupBy("replicate", "idx").agg(F.min("_j").alias("_j"))
+    order = Window.partitionBy("replicate").orderBy("_j")
+    picked = first.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= k)
+    v = F.col("value")
+    out = picked.join(members, "idx", "inner").groupBy("replicate").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(v).alias("s1"), F.sum(v * v).alias("s2"))
+    for c in strata:
+        out = out.withColumn(c, F.lit(row[c]))
+    return out.withColumn("_k", F.lit(k))
+
+
+def sample_moments_without_replacement(units: DataFrame, sizes: DataFrame, replicates: int, seed: int,
+                                       strata: Sequence[str], id_col: str, margin_sd: float = 8.0,
+                                       index_ratio: float = 4.0) -> DataFrame:
+    """Count, sum and sum of squares of ``value`` over a uniform k-subset per replicate and stratum.
+
+    ``units`` has (strata..., id_col, value); ``sizes`` gives (strata..., n, k)
+    for the strata to draw from (a short list, read to the driver).  Strata
+    at least ``index_ratio`` times larger than k draw row indices, at a cost
+    independent of their size; smaller strata rank hash keys of the units
+    under a threshold.  A replicate that falls short of k is redrawn
+    exactly (the threshold path without its bound).
+    """
+    strata = list(strata)
+    plan = sizes.collect()
+    schema_cols = ["replicate", *strata, "n", "s1", "s2"]
+    if not plan:
+        return units.sparkSession.createDataFrame(
+            [], ", ".join(["replicate BIGINT"] + [f"{k} {t}" for k, t in units.select(*strata).dtypes] +
+                          ["n BIGINT", "s1 DOUBLE", "s2 DOUBLE"]))
     base = spread(units.select(*strata, id_col, F.col("value").cast("double").alias("value")), id_col)
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def draw(threshold: bool) -> DataFrame:
-        rows = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
-        rows = rows.withColumn("_u", uniform(seed, F.col("replicate").cast("long"), F.col(id_col).cast("long")))
-        if threshold:
-            rows = rows.where(F.col("_u") < per_stratum(thresholds))
-        order = Window.partitionBy(*keys).orderBy("_u", id_col)
-        picked = rows.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= limit)
-        v = F.col("value")
-        return picked.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(v).alias("s1"), F.sum(v * v).alias("s2"))
-
-    out = draw(True).withColumn("_k", limit).persist(StorageLevel.MEMORY_AND_DISK)
+    large = [r for r in plan if r["k"] > 0 and r["n"] >= index_ratio * r["k"]]
+    small = [r for r in plan if r not in large]
+    parts = [_draw_by_index(base, strata, id_col, r, replicates, seed) for r in large]
+    if small:
+        sel = None
+        for r in small:
+            cond = None
+            for c in strata:
+                term = F.col(c) == F.lit(r[c])
+                cond = term if cond is None else cond & term
+            sel = cond if sel is None else sel | cond
+        parts.append(_draw_by_threshold(base.where(sel), strata, id_col, small, replicates, seed, margin_sd, True))
+    out = parts[0].select(*schema_cols, "_k")
+    for p in parts[1:]:
+        out = out.unionByName(p.select(*schema_cols, "_k"))
+    out = out.persist(StorageLevel.MEMORY_AND_DISK)
     check = out.agg(F.count(F.lit(1)).alias("cells"), F.count_if(F.col("n") < F.col("_k")).alias("short")).first()
-    expected = replicates * sum(1 for k in ks if k > 0)
+    expected = replicates * sum(1 for r in plan if r["k"] > 0)
     if check["short"] or check["cells"] < expected:
         out.unpersist()
-        out = draw(False).withColumn("_k", limit).persist(StorageLevel.MEMORY_AND_DISK)
+        out = _draw_by_threshold(base, strata, id_col, plan, replicates, seed, margin_sd, False)
+        out = out.persist(StorageLevel.MEMORY_AND_DISK)
     return out.drop("_k")

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import ensure_checkpoint_dir
+
 
 def value_ranks(counts: DataFrame, value, by: Sequence[str] = (), count_col: str = "n",
                 partitions: int | None = None) -> DataFrame:
@@ -26,6 +28,10 @@ def value_ranks(counts: DataFrame, value, by: Sequence[str] = (), count_col: str
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = counts.repartitionByRange(parts, *[F.col(c) for c in by + order]).withColumn(
         "_pid", F.spark_partition_id())
+    # Both the running counts and the per-range totals must see the same ranges.  Range bounds come
+    # from sampling, so a recomputation (or a lost executor) could draw others: cut the lineage here.
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
     within = Window.partitionBy(*by, "_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_cum", F.sum(count_col).over(within))
     totals = ranged.groupBy(*by, "_pid").agg(F.sum(count_col).alias("_tot"))

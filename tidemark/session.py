@@ -41,6 +41,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` usable: point the context at ``checkpoint_root`` if it names no folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return spark.sparkContext.getCheckpointDir()
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs write their result tables: the session's warehouse folder."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tidemark"
