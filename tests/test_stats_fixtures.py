@@ -173,3 +173,19 @@ def test_tukey_pairs_and_interval(spark):
     assert t[("a", "c")]["reject"] and not t[("a", "b")]["reject"]
     for r in t.values():
         assert r["lower"] < r["meandiff"] < r["upper"]
+
+
+def test_exact_quantiles_match_numpy(spark):
+    from tidemark.operators.ranks import exact_quantiles
+
+    rng = np.random.default_rng(9)
+    rows = [(g, float(v)) for g in ("a", "b") for v in rng.integers(0, 40, 257 if g == "a" else 4)]
+    rows += [("a", None)]  # NULLs are ignored
+    df = spark.createDataFrame(rows, "g STRING, v DOUBLE").repartition(5)
+    got = {r["g"]: r for r in exact_quantiles(df, "v", {"q25": 0.25, "med": 0.5, "q95": 0.95}, ["g"]).collect()}
+    for g in ("a", "b"):
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        for name, q in (("q25", 0.25), ("med", 0.5), ("q95", 0.95)):
+            assert got[g][name] == pytest.approx(np.quantile(vals, q), abs=1e-9)
+    whole = exact_quantiles(df, "v", {"med": 0.5}).first()["med"]
+    assert whole == pytest.approx(np.quantile([v for _, v in rows if v is not None], 0.5))

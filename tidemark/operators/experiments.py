@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.random import poisson_one, uniform
 from tidemark.operators.frames import safe_div, spread
 from tidemark.operators.metrics import is_like, is_view
-from tidemark.operators.ranks import row_index
+from tidemark.operators.ranks import exact_quantiles, row_index
 
 
 def _null():
@@ -171,7 +171,8 @@ def bootstrap_median_of_differences(df: DataFrame, value: str, arm: str, first,
         side = indexed.where(F.col("arm") == F.lit(str(a))).select(F.col("idx").alias(f"idx_{tag}"),
                                                                      F.col("value").alias(f"v_{tag}"))
         base = base.join(side, f"idx_{tag}", "inner")
-    return base.groupBy("replicate").agg(F.median(F.col("v_x") - F.col("v_y")).alias("stat"))
+    diffs = base.select("replicate", (F.col("v_x") - F.col("v_y")).alias("d"))
+    return exact_quantiles(diffs, "d", {"stat": 0.5}, ["replicate"])
 
 
 def _draw_by_threshold(base: DataFrame, strata: list[str], id_col: str, plan: list, replicates: int, seed: int,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import dist
 from tidemark.operators.frames import spread
-from tidemark.operators.ranks import row_index
+from tidemark.operators.ranks import exact_quantiles, row_index
 
 
 def profile(df: DataFrame) -> DataFrame:
@@ -32,11 +32,14 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
     long = df.select(*by, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])).alias("x")
     ).select(*by, "x.*")
-    g = long.groupBy(*by, "column_name").agg(
+    keys = [*by, "column_name"]
+    g = long.groupBy(*keys).agg(
         F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
-        F.percentile("v", 0.25).alias("q25"), F.median("v").alias("median"), F.percentile("v", 0.75).alias("q75"),
         F.max("v").alias("max"))
-    return g.withColumn("iqr", F.col("q75") - F.col("q25"))
+    q = exact_quantiles(long, "v", {"q25": 0.25, "median": 0.5, "q75": 0.75}, keys)
+    g = g.join(q, keys, "left")
+    return g.select(*keys, "n", "mean", "std", "min", "q25", "median", "q75", "max",
+                    (F.col("q75") - F.col("q25")).alias("iqr"))
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -92,8 +95,8 @@ def kernel_density(df: DataFrame, value: str, by: str, points: int = 100) -> Dat
 def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     """Quartiles, IQR, 1.5-IQR whiskers (most extreme values inside the fences) and outlier counts per group."""
     v = df.where(F.col(value).isNotNull()).select(by, F.col(value).cast("double").alias("x"))
-    q = v.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.percentile("x", 0.25).alias("q1"),
-                          F.median("x").alias("median"), F.percentile("x", 0.75).alias("q3"))
+    q = v.groupBy(by).agg(F.count(F.lit(1)).alias("n")).join(
+        exact_quantiles(v, "x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, [by]), by, "inner")
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     j = v.join(q.select(by, "q1", "q3", "iqr"), by, "inner")
     lo_f, hi_f = F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr")

@@ -71,3 +71,39 @@ def row_index(df: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> Da
     counts = df.withColumn("n", F.lit(1))
     ranked = value_ranks(counts, list(order), by)
     return ranked.withColumn("idx", (F.col("avg_rank") - 1).cast("long")).drop("n", "avg_rank")
+
+
+def _covers(pos):
+    """The value whose rank span [_start, _end] (0-based) holds position ``pos``."""
+    return (F.col("_start") <= pos) & (pos <= F.col("_end"))
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = ()) -> DataFrame:
+    """Exact quantiles with linear interpolation between order statistics, per ``by`` group.
+
+    Unlike a percentile aggregate, no group's values are ever gathered in one
+    task: values are counted (combining map-side), ranked by range, and each
+    quantile reads the one or two values whose rank span covers its
+    position (N - 1) * q.  Returns (by..., one column per name in ``probs``).
+    """
+    by = list(by)
+    keyed = not by
+    frame = df.where(F.col(value).isNotNull())
+    if keyed:
+        frame, by = frame.withColumn("_all", F.lit(0)), ["_all"]
+    counts = frame.groupBy(*by, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("n"))
+    ranked = value_ranks(counts, "_v", by)
+    start = F.col("avg_rank") - (F.col("n") + 1) / 2.0
+    ranked = ranked.withColumn("_start", start).withColumn("_end", start + F.col("n") - 1)
+    totals = counts.groupBy(*by).agg(F.sum("n").alias("_N"))
+    joined = ranked.join(totals, by, "inner")
+    aggs = []
+    for name, q in probs.items():
+        h = (F.col("_N") - 1) * q
+        lo, hi = F.floor(h), F.ceil(h)
+        aggs += [F.max(F.when(_covers(lo), F.col("_v"))).alias(f"_{name}_lo"),
+                 F.max(F.when(_covers(hi), F.col("_v"))).alias(f"_{name}_hi"),
+                 F.first(h - lo).alias(f"_{name}_w")]
+    out = joined.groupBy(*by).agg(*aggs)
+    cols = [(F.col(f"_{n}_lo") + F.col(f"_{n}_w") * (F.col(f"_{n}_hi") - F.col(f"_{n}_lo"))).alias(n) for n in probs]
+    return out.select(*([] if keyed else by), *cols)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import dist
-from tidemark.operators.ranks import rank_sum_stats
+from tidemark.operators.ranks import exact_quantiles, rank_sum_stats
 
 
 def _null():
@@ -153,7 +153,7 @@ def anova_oneway(df: DataFrame, value: str, group: str, by: Sequence[str] = ())
 def levene(df: DataFrame, value: str, group: str) -> DataFrame:
     """Levene's test, median-centred (Brown-Forsythe): one-way ANOVA of |x - group median|."""
     frame = df.where(F.col(value).isNotNull())
-    medians = frame.groupBy(group).agg(F.median(F.col(value).cast("double")).alias("_med"))
+    medians = exact_quantiles(frame, value, {"_med": 0.5}, [group])
     dev = frame.join(medians, group, "inner").withColumn(
         "_d", F.abs(F.col(value).cast("double") - F.col("_med")))
     a = anova_oneway(dev, "_d", group)

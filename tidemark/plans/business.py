@@ -9,6 +9,7 @@ from tidemark.functions.parse import parse_money, parse_number, parse_token_list
 from tidemark.functions.timecols import utc_date
 from tidemark.operators import metrics as M
 from tidemark.operators.frames import date_bounds, fill_calendar, safe_div
+from tidemark.operators.ranks import exact_quantiles
 from tidemark.plans.common import load
 
 WHALE_REVENUE = 37000.0
@@ -78,7 +79,7 @@ FROM g
 def revenue_tail_comparison(spark: SparkSession, data_dir: str, q: float = 0.95) -> DataFrame:
     """Payers split at the pooled revenue quantile; arms compared on each side."""
     payers = load(spark, data_dir, "revenue_test").where(F.col("revenue") > 0)
-    cut = payers.agg(F.percentile("revenue", q).alias("q")).first()["q"]
+    cut = exact_quantiles(payers, "revenue", {"q": q}).first()["q"]
     side = F.when(F.col("revenue") <= F.lit(cut), "below").otherwise("above")
     g = payers.withColumn("side", side).groupBy("testgroup", "side").agg(
         F.count(F.lit(1)).alias("payers"), F.avg("revenue").alias("mean_revenue"), F.sum("revenue").alias("revenue"))
@@ -105,10 +106,12 @@ def coupon_redemption_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per coupon type: issued, redeemed, percent redeemed, days to use, share of all redemptions."""
     c = load(spark, data_dir, "coupons")
     days = F.when(F.col("use_dt").isNotNull(), F.datediff("use_dt", "receive_dt")).cast("double")
-    g = c.withColumn("days", days).groupBy("card_nm").agg(
+    c = c.withColumn("days", days)
+    g = c.groupBy("card_nm").agg(
         F.count_distinct("card_id").alias("issued"),
         F.count_distinct(F.when(F.col("use_dt").isNotNull(), F.col("card_id"))).alias("used"),
-        F.median("days").alias("median_days"), F.avg("days").alias("mean_days"))
+        F.avg("days").alias("mean_days"))
+    g = g.join(exact_quantiles(c, "days", {"median_days": 0.5}, ["card_nm"]), "card_nm", "left")
     # One row per coupon type, so the grand total is a tiny aggregate.
     total_used = F.sum("used").over(Window.partitionBy(F.lit(1)))
     return g.select("card_nm", "issued", "used", (100.0 * safe_div(F.col("used"), F.col("issued"))).alias("used_pct"),
@@ -129,10 +132,12 @@ FROM ads GROUP BY 1, 2
 def ad_campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign and gender: totals, CTR, cost per click, conversion rate and median per-ad CPC."""
     ads = load(spark, data_dir, "ads")
-    g = ads.groupBy("xyz_campaign_id", "gender").agg(
+    keys = ["xyz_campaign_id", "gender"]
+    g = ads.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("ads"), F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
-        F.sum("spent").alias("spent"), F.sum("approved_conversion").cast("long").alias("approved"),
-        F.median(safe_div(F.col("spent"), F.col("clicks"))).alias("median_ad_cpc"))
+        F.sum("spent").alias("spent"), F.sum("approved_conversion").cast("long").alias("approved"))
+    per_ad = ads.withColumn("_cpc", safe_div(F.col("spent"), F.col("clicks")))
+    g = g.join(exact_quantiles(per_ad, "_cpc", {"median_ad_cpc": 0.5}, keys), keys, "left")
     return g.select(
         "xyz_campaign_id", "gender", "ads", "impressions", "clicks", "spent", "approved",
         safe_div(F.col("clicks"), F.col("impressions")).alias("ctr"),
@@ -164,10 +169,11 @@ def priced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per room type: listings, parsed prices, upper-quartile and mean price, mean review score."""
     l = priced_listings(spark, data_dir).withColumn("rating", parse_number("review_scores_rating"))
-    return l.groupBy("room_type").agg(
+    g = l.groupBy("room_type").agg(
         F.count(F.lit(1)).alias("listings"), F.count("price_value").alias("priced"),
-        F.percentile("price_value", 0.75).alias("price_q75"), F.avg("price_value").alias("mean_price"),
-        F.count("rating").alias("rated"), F.avg("rating").alias("mean_rating"))
+        F.avg("price_value").alias("mean_price"), F.count("rating").alias("rated"), F.avg("rating").alias("mean_rating"))
+    g = g.join(exact_quantiles(l, "price_value", {"price_q75": 0.75}, ["room_type"]), "room_type", "left")
+    return g.select("room_type", "listings", "priced", "price_q75", "mean_price", "rated", "mean_rating")
 
 
 LISTING_VERIFICATION_COUNTS_SQL = """

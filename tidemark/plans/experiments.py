@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import dist
 from tidemark.operators import experiments as X
 from tidemark.operators import stats as S
-from tidemark.operators.ranks import rank_sum_stats
+from tidemark.operators.ranks import exact_quantiles, rank_sum_stats
 from tidemark.plans.common import load, publish, time_range
 
 SEED = 42
@@ -392,10 +392,10 @@ def revenue_test_readout(spark: SparkSession, data_dir: str, replicates: int = 1
 def bootstrap_median_diff(spark: SparkSession, data_dir: str, replicates: int = 1000, seed: int = SEED) -> DataFrame:
     """Bootstrap of the median paired difference of payer revenue, arm b minus arm a."""
     payers = load(spark, data_dir, "revenue_test").where(F.col("revenue") > 0).withColumn("_id", F.col("user_id"))
-    obs = payers.groupBy().agg(
-        F.count_if(F.col("testgroup") == "b").alias("n_b"), F.count_if(F.col("testgroup") == "a").alias("n_a"),
-        (F.median(F.when(F.col("testgroup") == "b", F.col("revenue")))
-         - F.median(F.when(F.col("testgroup") == "a", F.col("revenue")))).alias("observed")).first()
+    sizes = {r["testgroup"]: r["n"] for r in payers.groupBy("testgroup").agg(F.count(F.lit(1)).alias("n")).collect()}
+    medians = {r["testgroup"]: r["m"] for r in exact_quantiles(payers, "revenue", {"m": 0.5}, ["testgroup"]).collect()}
+    observed = None if medians.get("b") is None or medians.get("a") is None else medians["b"] - medians["a"]
+    obs = {"n_b": sizes.get("b", 0), "n_a": sizes.get("a", 0), "observed": observed}
     reps = X.bootstrap_median_of_differences(payers, "revenue", "testgroup", "b", "a", replicates, seed)
     s = reps.agg(F.avg("stat").alias("m"), F.percentile("stat", 0.025).alias("lo"),
                  F.percentile("stat", 0.975).alias("hi"), F.stddev_pop("stat").alias("sd"))
