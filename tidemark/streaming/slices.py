@@ -1,7 +1,7 @@
 """The daily slices kept current from the feed and messenger streams.
 
-Each micro-batch is first recorded in bronze tables (partitioned by event
-date and batch id, replaced on replay), then every affected date is
+Each micro-batch first records the rows not seen before (partitioned by
+event date and batch id, replaced on replay), then every affected date is
 recomputed from all rows recorded so far and its partition of the target
 replaced.  A date is affected when the batch has rows on it, or when the
 batch changes the most frequent gender, age or os of a user who is active
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import utc_date
-from tidemark.operators.metrics import daily_slices, user_attributes
+from tidemark.operators.metrics import daily_slices
 from tidemark.sources.sinks import overwrite_partitions
 from tidemark.sources.tables import SCHEMAS
 
@@ -37,56 +37,105 @@ def slice_changes(feed_stream: DataFrame, message_stream: DataFrame) -> DataFram
     return _widen(feed_stream, "feed", FEED_COLUMNS).unionByName(_widen(message_stream, "message", MESSAGE_COLUMNS))
 
 
-def _attrs_changed(seen_feed: DataFrame, seen_msgs: DataFrame, users: DataFrame, batch_id: int) -> DataFrame:
-    def attrs(upto):
-        f = seen_feed.where(upto).join(users, "user_id", "left_semi")
-        m = seen_msgs.where(upto).join(users, "user_id", "left_semi")
-        return user_attributes(f.drop("batch_id", "event_date").dropDuplicates(),
-                               m.drop("batch_id", "event_date").dropDuplicates())
-    before = attrs(F.col("batch_id") < batch_id)
-    after = attrs(F.col("batch_id") <= batch_id)
-    j = after.alias("a").join(before.alias("b"), "user_id", "left")
-    same = None
-    for c in ("gender", "age", "os"):
-        eq = F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
-        same = eq if same is None else same & eq
-    return j.where(~same).select("user_id")
+def _attr_counts(feed: DataFrame, msgs: DataFrame) -> DataFrame:
+    """Counts of each (user, attribute, value) among the given own rows (feed rows and sent messages)."""
+    cols = ["user_id", "gender", "age", "os"]
+    rows = feed.select(*cols).unionByName(msgs.select(*cols))
+    stacked = rows.select("user_id", F.explode(F.array(
+        F.struct(F.lit("gender").alias("dim"), F.col("gender").cast("long").alias("num"), F.lit(None).cast("string").alias("txt")),
+        F.struct(F.lit("age").alias("dim"), F.col("age").cast("long").alias("num"), F.lit(None).cast("string").alias("txt")),
+        F.struct(F.lit("os").alias("dim"), F.lit(None).cast("long").alias("num"), F.col("os").alias("txt")),
+    )).alias("a")).select("user_id", "a.*").where(F.col("num").isNotNull() | F.col("txt").isNotNull())
+    return stacked.groupBy("user_id", "dim", "num", "txt").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _modes(counts: DataFrame) -> DataFrame:
+    """(user_id, gender, age, os): the most frequent value of each attribute, ties to the smallest."""
+    totals = counts.groupBy("user_id", "dim", "num", "txt").agg(F.sum("n").alias("n"))
+    best = [F.min(F.when(F.col("dim") == d, F.struct((-F.col("n")).alias("neg"), "num", "txt"))).alias(d)
+            for d in ("gender", "age", "os")]
+    per_user = totals.groupBy("user_id").agg(*best)
+    return per_user.select("user_id", F.col("gender.num").cast("int").alias("gender"),
+                           F.col("age.num").cast("int").alias("age"), F.col("os.txt").alias("os"))
+
+
+def _new_rows(batch: DataFrame, seen: DataFrame, columns: list[str], dates: list, batch_id: int) -> DataFrame:
+    """Distinct batch rows not recorded by an earlier batch (duplicates share their date, so only those
+    dates of the record are read)."""
+    earlier = seen.where(F.col("event_date").isin(*dates) & (F.col("batch_id") < batch_id)).select(*columns)
+    cond = None
+    for c in columns:
+        term = batch[c].eqNullSafe(earlier[c])
+        cond = term if cond is None else cond & term
+    return batch.join(earlier, cond, "left_anti")
 
 
 def run_incremental_slices(spark: SparkSession, feed_stream: DataFrame, message_stream: DataFrame, target: str,
                            bronze: str, checkpoint: str) -> None:
-    """Run the incremental slices job until the available input of both streams is consumed."""
+    """Run the incremental slices job until the available input of both streams is consumed.
+
+    State kept beside the target, each table partitioned by batch id and
+    replaced when a batch is replayed: the distinct rows first seen in each
+    batch (also partitioned by date), per-batch counts of each user's
+    attribute values, and per-batch (user, date) activity.  A batch reads the
+    record only for the dates it touches; attribute changes and the dates
+    they affect come from the two small tables, which grow with users and
+    dates rather than rows.
+    """
     feed_path, msg_path = f"{bronze}/feed_actions", f"{bronze}/message_actions"
+    counts_path, active_path = f"{bronze}/attribute_counts", f"{bronze}/user_dates"
+    feed_schema = SCHEMAS["feed_actions"] + ", event_date DATE, batch_id BIGINT"
+    msg_schema = SCHEMAS["message_actions"] + ", event_date DATE, batch_id BIGINT"
+
+    def read(path, schema):
+        try:
+            return spark.read.schema(schema).parquet(path)
+        except Exception:
+            return spark.createDataFrame([], schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("event_date", utc_date("time")).withColumn("batch_id", F.lit(batch_id)).persist()
+        rows = batch.withColumn("event_date", utc_date("time")).persist()
         if rows.isEmpty():
             rows.unpersist()
             return
-        overwrite_partitions(rows.where(F.col("kind") == "feed").select(*FEED_COLUMNS, "event_date", "batch_id"),
-                             feed_path, "event_date", "batch_id")
-        overwrite_partitions(rows.where(F.col("kind") == "message").select(*MESSAGE_COLUMNS, "event_date", "batch_id"),
-                             msg_path, "event_date", "batch_id")
-        seen_feed = spark.read.schema(SCHEMAS["feed_actions"] + ", event_date DATE, batch_id BIGINT").parquet(feed_path)
-        seen_msgs = spark.read.schema(SCHEMAS["message_actions"] + ", event_date DATE, batch_id BIGINT").parquet(msg_path)
-        upto = F.col("batch_id") <= batch_id
-        users = rows.select("user_id").distinct()
-        changed = _attrs_changed(seen_feed, seen_msgs, users, batch_id)
-        dates = (rows.select("event_date")
-                 .union(seen_feed.where(upto).join(changed, "user_id", "left_semi").select("event_date"))
-                 .union(seen_msgs.where(upto).join(changed, "user_id", "left_semi").select("event_date"))
-                 .union(seen_msgs.where(upto).join(changed.withColumnRenamed("user_id", "receiver_id"),
-                                                   "receiver_id", "left_semi").select("event_date")))
-        affected = sorted(r[0] for r in dates.distinct().collect())
-        in_scope = F.col("event_date").isin(*affected) & upto
-        feed = seen_feed.where(in_scope).drop("event_date", "batch_id").dropDuplicates()
-        msgs = seen_msgs.where(in_scope).drop("event_date", "batch_id").dropDuplicates()
-        present = (feed.select("user_id").union(msgs.select("user_id"))
-                   .union(msgs.where(F.col("receiver_id").isNotNull()).select(F.col("receiver_id").alias("user_id")))
-                   .distinct())
-        attrs = user_attributes(
-            seen_feed.where(upto).join(present, "user_id", "left_semi").drop("event_date", "batch_id").dropDuplicates(),
-            seen_msgs.where(upto).join(present, "user_id", "left_semi").drop("event_date", "batch_id").dropDuplicates())
+        touched = sorted(r[0] for r in rows.select("event_date").distinct().collect())
+        seen_feed, seen_msgs = read(feed_path, feed_schema), read(msg_path, msg_schema)
+        feed_b = rows.where(F.col("kind") == "feed").select(*FEED_COLUMNS, "event_date").dropDuplicates()
+        msgs_b = rows.where(F.col("kind") == "message").select(*MESSAGE_COLUMNS, "event_date").dropDuplicates()
+        new_feed = _new_rows(feed_b, seen_feed, FEED_COLUMNS, touched, batch_id).withColumn("batch_id", F.lit(batch_id))
+        new_msgs = _new_rows(msgs_b, seen_msgs, MESSAGE_COLUMNS, touched, batch_id).withColumn("batch_id", F.lit(batch_id))
+        overwrite_partitions(new_feed, feed_path, "event_date", "batch_id")
+        overwrite_partitions(new_msgs, msg_path, "event_date", "batch_id")
+        recorded_feed = read(feed_path, feed_schema).where(F.col("batch_id") == batch_id)
+        recorded_msgs = read(msg_path, msg_schema).where(F.col("batch_id") == batch_id)
+        overwrite_partitions(_attr_counts(recorded_feed, recorded_msgs).withColumn("batch_id", F.lit(batch_id)),
+                             counts_path, "batch_id")
+        active = (recorded_feed.select("user_id", "event_date")
+                  .union(recorded_msgs.select("user_id", "event_date"))
+                  .union(recorded_msgs.where(F.col("receiver_id").isNotNull())
+                         .select(F.col("receiver_id").alias("user_id"), "event_date")).distinct())
+        overwrite_partitions(active.withColumn("batch_id", F.lit(batch_id)), active_path, "batch_id")
+
+        counts = spark.read.parquet(counts_path).where(F.col("batch_id") <= batch_id)
+        users = recorded_feed.select("user_id").union(recorded_msgs.select("user_id")).distinct()
+        mine = counts.join(users, "user_id", "left_semi")
+        before = _modes(mine.where(F.col("batch_id") < batch_id))
+        after = _modes(mine)
+        j = after.alias("a").join(before.alias("b"), "user_id", "left")
+        same = None
+        for c in ("gender", "age", "os"):
+            eq = F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+            same = eq if same is None else same & eq
+        changed = j.where(~same).select("user_id")
+        activity = spark.read.parquet(active_path).where(F.col("batch_id") <= batch_id)
+        moved = activity.join(changed, "user_id", "left_semi").select("event_date").distinct()
+        affected = sorted(set(touched) | {r[0] for r in moved.collect()})
+
+        in_scope = F.col("event_date").isin(*affected) & (F.col("batch_id") <= batch_id)
+        feed = read(feed_path, feed_schema).where(in_scope).drop("event_date", "batch_id")
+        msgs = read(msg_path, msg_schema).where(in_scope).drop("event_date", "batch_id")
+        present = activity.where(F.col("event_date").isin(*affected)).select("user_id").distinct()
+        attrs = _modes(counts.join(present, "user_id", "left_semi"))
         overwrite_partitions(daily_slices(feed, msgs, attrs), target, "event_date")
         rows.unpersist()
 
