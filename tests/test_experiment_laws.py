@@ -95,3 +95,41 @@ def test_mann_whitney_plain_law(spark, sf001):
     r = T.mann_whitney_plain(spark, sf001).first()
     assert r.u1 + r.u2 == pytest.approx(r.n1 * r.n2)
     assert r.r1 + r.r2 == pytest.approx((r.n1 + r.n2) * (r.n1 + r.n2 + 1) / 2)
+
+
+def _mw_p(x, y):
+    pooled = pd.concat([pd.Series(x), pd.Series(y)], ignore_index=True)
+    ranks = pooled.rank()
+    n1, n2 = len(x), len(y)
+    u1 = ranks.iloc[:n1].sum() - n1 * (n1 + 1) / 2
+    ties = pooled.value_counts().to_numpy().astype(float)
+    big_n = n1 + n2
+    sigma = math.sqrt(n1 * n2 / 12 * ((big_n + 1) - (ties ** 3 - ties).sum() / (big_n * (big_n - 1))))
+    z = (abs(u1 - n1 * n2 / 2) - 0.5) / sigma
+    return min(1.0, math.erfc(z / math.sqrt(2)))
+
+
+def test_segment_readout_against_pandas(spark, sf001):
+    f = pd.read_parquet(f"{sf001}/feed_actions.parquet").drop_duplicates()
+    counts = f.groupby("user_id")["action"].value_counts().unstack(fill_value=0)
+
+    def mode(col):
+        m = (f.dropna(subset=[col]).groupby(["user_id", col]).size().rename("n").reset_index()
+             .sort_values(["user_id", "n", col], ascending=[True, False, True]).drop_duplicates("user_id"))
+        return m.set_index("user_id")[col]
+
+    u = pd.DataFrame({"likes": counts["like"], "views": counts["view"]}).join(mode("exp_group")).join(mode("os"))
+    got = {(r.test_group, r.metric, r.dimension, r.value): r
+           for r in E.experiment_readout_by_segment(spark, sf001).collect()}
+    for test, metric, dim, value in ((2, "likes", "all", "all"), (3, "views", "os", "iOS"), (1, "ctr", "os", "Android")):
+        seg = u if dim == "all" else u[u[dim] == value]
+        c, t = seg[seg.exp_group == 0], seg[seg.exp_group == test]
+        if metric == "ctr":
+            c, t = c[c.views > 0], t[t.views > 0]
+            xc, xt = c.likes / c.views, t.likes / t.views
+        else:
+            xc, xt = c[metric].astype(float), t[metric].astype(float)
+        row = got[(test, metric, dim, value)]
+        assert (row.n_control, row.n_test) == (len(xc), len(xt))
+        assert row.mean_test == pytest.approx(xt.mean(), rel=1e-9)
+        assert row.mw_p == pytest.approx(_mw_p(xt.to_numpy(), xc.to_numpy()), rel=1e-9)
