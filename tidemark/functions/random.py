@@ -29,6 +29,19 @@ def uniform(seed: int, *keys) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(2 ** 53)).cast("double") / F.lit(_TWO_53)
 
 
+def key_prefix(seed: int, *keys) -> Column:
+    """The text of (seed, keys...) that ``uniform_after`` extends; build it once per unit, before expanding."""
+    cols = [k if isinstance(k, Column) else F.lit(k) for k in keys]
+    return F.concat_ws(":", F.lit(str(int(seed))), *[c.cast("string") for c in cols])
+
+
+def uniform_after(prefix: Column, *keys) -> Column:
+    """A uniform draw in [0, 1) from a ``key_prefix`` column extended by more keys (same hashing as ``uniform``)."""
+    cols = [k if isinstance(k, Column) else F.lit(k) for k in keys]
+    text = F.concat_ws(":", prefix, *[c.cast("string") for c in cols])
+    return F.pmod(F.xxhash64(text), F.lit(2 ** 53)).cast("double") / F.lit(_TWO_53)
+
+
 def poisson_one(u: Column, max_k: int = 20) -> Column:
     """Invert the Poisson(1) CDF at ``u``: a bootstrap weight with mean and variance 1."""
     cdf = 0.0

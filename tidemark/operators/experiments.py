@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.random import poisson_one, uniform
+from tidemark.functions.random import key_prefix, poisson_one, uniform, uniform_after
 from tidemark.operators.frames import safe_div, spread
 from tidemark.operators.metrics import is_like, is_view
 from tidemark.operators.ranks import exact_quantiles, row_index
@@ -94,9 +94,10 @@ def poisson_bootstrap(units: DataFrame, control, test, replicates: int = 2000, s
 
     Returns one row per replicate: ctr_control, ctr_test, diff (test minus control).
     """
-    arms = spread(units.where(F.col(group).isin(control, test)).select("user_id", group, "likes", "views"), "user_id")
+    arms = spread(units.where(F.col(group).isin(control, test)).select(
+        "user_id", group, "likes", "views", key_prefix(seed, F.col("user_id")).alias("_key")), "user_id")
     reps = arms.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
-    w = poisson_one(uniform(seed, F.col("replicate").cast("long"), F.col("user_id")))
+    w = poisson_one(uniform_after(F.col("_key"), F.col("replicate")))
     weighted = reps.withColumn("w", w)
     sums = weighted.groupBy("replicate").agg(*[
         F.sum(F.when(F.col(group) == F.lit(arm), F.col("w") * F.col(c))).alias(f"{c}_{tag}")
