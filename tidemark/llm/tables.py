@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import ensure_checkpoint_dir
+from tidemark.session import checkpoint_root
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BROADCAST_ROWS = 200_000
+#: Links that one task reduces to a forest at once.
+PART_LINKS = 2_000_000
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -15,9 +22,20 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """The table written to the cluster's shared checkpoint folder, so that a lost executor costs no recomputation."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """The table written to the cluster's shared checkpoint folder and read back.
+
+    So a lost executor costs no recomputation.  Nothing needs the shuffle
+    files behind the table any more, and Spark is told to delete them at
+    once; else the disks would hold the files of all steps.
+    """
+    spark, path = df.sparkSession, f"{checkpoint_root(df.sparkSession)}/settled-{uuid.uuid4().hex}"
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -41,30 +59,47 @@ def numbered(df: DataFrame, group: str, spread_by: Column, name: str, cells: int
             .withColumn(name, (F.col("_at") + F.col("_shift")).cast("long")).drop("_cell", "_at", "_shift"))
 
 
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One part's links replaced by links from each node to the smallest it reaches within the part."""
+    up: dict[int, int] = {}
+
+    def top(i: int) -> int:
+        while (above := up.setdefault(i, i)) != i:
+            up[i] = i = up[above]
+        return i
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            a, b = top(a), top(b)
+            up[max(a, b)] = min(a, b)
+    nodes = [i for i in up if top(i) != i]
+    yield pa.record_batch({"a": pa.array(nodes, pa.int64()), "b": pa.array(map(top, nodes), pa.int64())})
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of the undirected graph with the links ``(a, b)``: rows ``(node, root)``.
 
     ``root`` is the smallest node of the component; nodes without links do
-    not appear.  Large and small stars alternate until nothing changes, which
-    takes a number of steps logarithmic in the size of a component.  A node's
-    smallest neighbour is a combinable aggregate joined back, so a node with
-    very many links is split like any skewed join key.
+    not appear.  Each part of the links is first reduced to a forest.  Unless
+    that was all of them, large and small stars alternate until nothing
+    changes, which takes a number of steps logarithmic in the size of a
+    component.  A node's smallest neighbour is a combinable aggregate joined
+    back, so a node with very many links is split like any skewed join key.
     """
-    edges = settled(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                    .where("a <> b").distinct())
-    state = None
+    edges, state = settled(links.select("a", "b")), None
     while True:
+        parts = edges.count() // PART_LINKS + 1
+        edges = settled(edges.coalesce(parts).mapInArrow(_forest, "a long, b long"))
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if parts == 1 or now == state:
+            break
+        state = now
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
         large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .where("a <> b").distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a")
+        small = large.join(large.groupBy("a").agg(F.min("b").alias("m")), "a")
         edges = settled(small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", "m"))
                         .where("a <> b").distinct())
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    return roots.union(roots.select(F.col("root"), F.col("root"))).distinct()
+    return roots.union(roots.select("root", "root").distinct())
