@@ -67,7 +67,10 @@ def notice_in(block: str) -> tuple[str, int, list[str], list[str]] | None:
             if same and sum(m.size for m in same) >= LEAST_COVERED * len(words) and (end := same[-1].b + same[-1].size) - same[0].b <= len(words) + 3:
                 kept = {i for m in same for i in range(m.a, m.a + m.size)}
                 used = {i for m in same for i in range(m.b, m.b + m.size)}
-                return name, saved, [w for i, w in enumerate(words) if i not in kept], [own[i] for i in range(same[0].b, end) if i not in used]
+                missing = [w for i, w in enumerate(words) if i not in kept]
+                if any(c.isdigit() for w in missing for c in w):
+                    continue  # another version of the license
+                return name, saved, missing, [own[i] for i in range(same[0].b, end) if i not in used]
     return None
 
 
