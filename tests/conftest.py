@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from tidemark.session import build_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ["feed_actions", "message_actions", "registrations", "logins", "revenue_test", "aa_split", "installs",
+TABLES = ["feed_actions", "message_actions", "registrations", "logins", "account_sources", "revenue_test", "aa_split", "installs",
           "holidays", "coupons", "ads", "listings", "cars"]
 
 

@@ -49,14 +49,13 @@ def ptukey(q: float, k: int, df: float) -> float:
         return float("nan")
     if q <= 0:
         return 0.0
-    if df > 50_000:
-        return float(min(1.0, _range_cdf(np.array([q]), k)[0]))
     sd = 1.0 / math.sqrt(2.0 * df)
     lo, hi = max(1e-9, 1.0 - 12.0 * sd), 1.0 + 14.0 * sd
     s = np.linspace(lo, hi, 241)
-    log_f = (df / 2.0) * math.log(df) - math.lgamma(df / 2.0) - (df / 2.0 - 1.0) * math.log(2.0) \
-        + (df - 1.0) * np.log(s) - df * s * s / 2.0
-    weights = _simpson_weights(len(s), s[1] - s[0]) * np.exp(log_f)
+    # The density of S up to a factor, which scaling the weights to a sum of 1 makes good at any df.
+    log_f = (df - 1.0) * np.log1p(s - 1.0) - df * (s - 1.0) * (s + 1.0) / 2.0
+    weights = _simpson_weights(len(s), s[1] - s[0]) * np.exp(log_f - log_f.max())
+    weights /= weights.sum()
     return float(min(1.0, max(0.0, np.dot(weights, _range_cdf(q * s, k)))))
 
 

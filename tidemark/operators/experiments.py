@@ -7,13 +7,16 @@ replicate statistics are aggregated straight after they are generated.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.random import key_prefix, poisson_one, uniform, uniform_after
+from tidemark.functions.random import uniform
 from tidemark.operators.frames import safe_div, spread
 from tidemark.operators.metrics import is_like, is_view
 from tidemark.operators.ranks import exact_quantiles, row_index
@@ -94,17 +97,56 @@ def poisson_bootstrap(units: DataFrame, control, test, replicates: int = 2000, s
 
     Returns one row per replicate: ctr_control, ctr_test, diff (test minus control).
     """
-    arms = spread(units.where(F.col(group).isin(control, test)).select(
-        "user_id", group, "likes", "views", key_prefix(seed, F.col("user_id")).alias("_key")), "user_id")
-    reps = arms.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
-    w = poisson_one(uniform_after(F.col("_key"), F.col("replicate")))
-    weighted = reps.withColumn("w", w)
-    sums = weighted.groupBy("replicate").agg(*[
-        F.sum(F.when(F.col(group) == F.lit(arm), F.col("w") * F.col(c))).alias(f"{c}_{tag}")
-        for arm, tag in ((control, "c"), (test, "t")) for c in ("likes", "views")])
-    sums = (sums.withColumn("ctr_control", safe_div(F.col("likes_c"), F.col("views_c")))
-                .withColumn("ctr_test", safe_div(F.col("likes_t"), F.col("views_t"))))
-    return sums.select("replicate", "ctr_control", "ctr_test", (F.col("ctr_test") - F.col("ctr_control")).alias("diff"))
+    return _replicate_ctrs(poisson_sums(units.where(F.col(group).isin(control, test)), [group], replicates, seed),
+                           control, test, group, [])
+
+
+def _replicate_ctrs(sums: DataFrame, control, test, group: str, by: list[str]) -> DataFrame:
+    ctr = lambda arm: F.try_divide(F.sum(F.when(F.col(group) == F.lit(arm), F.col("likes"))),
+                                   F.sum(F.when(F.col(group) == F.lit(arm), F.col("views"))))
+    return (sums.groupBy(*by, "replicate").agg(ctr(control).alias("ctr_control"), ctr(test).alias("ctr_test"))
+            .withColumn("diff", F.col("ctr_test") - F.col("ctr_control")))
+
+
+def poisson_sums(units: DataFrame, by: list[str], replicates: int, seed: int) -> DataFrame:
+    """Likes and views per ``by`` and replicate, when every user counts a Poisson(1) number of times.
+
+    Users with equal counters are drawn together: n of them count a
+    Poisson(n) number of times.  Tasks pass on sums only.
+    """
+    cells = units.groupBy(*by, "likes", "views").agg(F.count(F.lit(1)).alias("n"))
+    keys = ", ".join(f"{name} {kind}" for name, kind in cells.dtypes if name in by)
+
+    def draw(batches):
+        for cells_ in batches:
+            for key, rows in cells_.groupby(by, dropna=False):
+                sums = np.zeros((2, replicates))
+                for likes, views, n in zip(rows["likes"], rows["views"], rows["n"]):
+                    rng = np.random.default_rng([seed, zlib.crc32(repr([str(k) for k in key]).encode()), int(likes), int(views)])
+                    sums += np.outer((likes, views), rng.poisson(n, replicates))
+                yield pd.DataFrame({**dict(zip(by, key)), "replicate": np.arange(replicates), "likes": sums[0], "views": sums[1]})
+
+    return (cells.mapInPandas(draw, f"{keys}, replicate int, likes double, views double")
+            .groupBy(*by, "replicate").agg(F.sum("likes").alias("likes"), F.sum("views").alias("views")))
+
+
+def poisson_bootstrap_by_segment(units: DataFrame, dimensions: Sequence[str], control, test, replicates: int = 2000,
+                                 seed: int = 42, group: str = "exp_group") -> DataFrame:
+    """CTR difference of two groups with a bootstrap interval, for every value of each dimension that both have views in."""
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dimensions])
+    long = (units.where(F.col(group).isin(control, test)).select(group, "likes", "views", F.explode(pairs).alias("s"))
+            .select(group, "likes", "views", "s.*").where("value is not null"))
+    by = ["dimension", "value"]
+    total = lambda c, arm: F.sum(F.when(F.col(group) == F.lit(arm), F.col(c)))
+    seen = long.groupBy(*by).agg(
+        F.count_if(F.col(group) == F.lit(control)).alias("users_control"), F.count_if(F.col(group) == F.lit(test)).alias("users_test"),
+        F.try_divide(total("likes", control), total("views", control)).alias("ctr_control"),
+        F.try_divide(total("likes", test), total("views", test)).alias("ctr_test"))
+    seen = seen.where("ctr_control is not null and ctr_test is not null").withColumn("observed_diff", F.col("ctr_test") - F.col("ctr_control"))
+    drawn = _replicate_ctrs(poisson_sums(long, [*by, group], replicates, seed), control, test, group, by).groupBy(*by).agg(
+        F.percentile("diff", 0.025).alias("ci_low"), F.percentile("diff", 0.975).alias("ci_high"),
+        F.avg((F.col("diff") > 0).cast("double")).alias("share_positive"))
+    return seen.join(drawn, by)
 
 
 def draws_with_replacement(spark, arm_sizes: dict, draws: int, replicates: int, seed: int) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import bucket_start, hour_minute, utc_date
+from tidemark.functions.timecols import bucket_start, hour_minute, utc_date, week_start
 from tidemark.operators.frames import relative_change, safe_div
 
 FEED_KPIS = ["dau", "views", "likes", "events", "posts", "ctr", "likes_per_user"]
@@ -129,6 +129,25 @@ def daily_slices(feed: DataFrame, messages: DataFrame, attrs: DataFrame | None =
                           *SLICE_COUNTERS)
 
 
+def growth_accounting(activity: DataFrame) -> DataFrame:
+    """Users per week of ``activity (user_id, time)``: active, and of these new, retained and returned; and lost ones.
+
+    Every week from the first to the last has a row.
+    """
+    weekly = activity.select("user_id", week_start(utc_date("time")).alias("week")).distinct()
+    by_user = Window.partitionBy("user_id").orderBy("week")
+    seen = weekly.select("week", F.lag("week").over(by_user).alias("before"))
+    before = F.date_sub("week", 7)
+    counts = seen.groupBy("week").agg(
+        F.count(F.lit(1)).alias("active"), F.count_if(F.col("before").isNull()).alias("new"),
+        F.count_if(F.col("before") == before).alias("retained"), F.count_if(F.col("before") < before).alias("returned"))
+    weeks = counts.agg(F.min("week").alias("a"), F.max("week").alias("b")).select(
+        F.explode(F.expr("sequence(a, b, interval 7 days)")).alias("week"))
+    previous = counts.select(F.date_add("week", 7).alias("week"), F.col("active").alias("_previous"))
+    out = weeks.join(counts, "week", "left").join(previous, "week", "left").fillna(0)
+    return out.select("week", "active", "new", "retained", "returned", (F.col("_previous") - F.col("retained")).alias("lost"))
+
+
 def long_metrics(wide: DataFrame, date_col: str, metrics: Sequence[str]) -> DataFrame:
     """Wide daily table to (date, metric, value DOUBLE)."""
     cast = wide.select(date_col, *[F.col(m).cast("double").alias(m) for m in metrics])

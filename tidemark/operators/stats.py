@@ -98,7 +98,7 @@ def mann_whitney(df: DataFrame, value: str, group: str, first, second, by: Seque
         "u2", n1 * n2 - F.col("u1"))
     mu = n1 * n2 / 2.0
     if corrections:
-        sigma = F.sqrt(n1 * n2 / 12.0 * ((big_n + 1) - F.col("tie_sum") / (big_n * (big_n - 1))))
+        sigma = F.sqrt(n1 * n2 / 12.0 * ((big_n + 1) - F.try_divide(F.col("tie_sum"), big_n * (big_n - 1))))
         z = (F.abs(F.col("u1") - mu) - 0.5) / sigma
         p = F.least(F.lit(1.0), 2.0 * dist.norm_sf(F.col("z")))
     else:
@@ -126,7 +126,10 @@ def proportion_z_test(df: DataFrame, outcome: str, group: str, first, second, by
 
 
 def anova_oneway(df: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> DataFrame:
-    """One-way ANOVA from group moments: k, n, sums of squares, F and its upper-tail p."""
+    """One-way ANOVA from group moments: k, n, sums of squares, F and its upper-tail p.
+
+    F and p are NULL for a single group, or if no group has two values.
+    """
     by = list(by)
     frame = df.where(F.col(value).isNotNull())
     keyed = not by
@@ -143,9 +146,10 @@ def anova_oneway(df: DataFrame, value: str, group: str, by: Sequence[str] = ())
     ssb = ssb.groupBy(*by).agg(F.sum(F.col("_n") * (F.col("_mean") - F.col("_grand")) ** 2).alias("ss_between"))
     out = tot.join(ssb, by, "inner")
     out = (out.withColumn("df_between", F.col("k") - 1).withColumn("df_within", F.col("n") - F.col("k"))
-              .withColumn("f", F.try_divide(F.col("ss_between") / F.col("df_between"),
-                                            F.col("ss_within") / F.col("df_within"))))
-    out = out.withColumn("p_value", dist.f_sf(F.col("f"), F.col("df_between"), F.col("df_within")))
+              .withColumn("f", F.try_divide(F.try_divide(F.col("ss_between"), F.col("df_between")),
+                                            F.try_divide(F.col("ss_within"), F.col("df_within")))))
+    out = out.withColumn("p_value", F.when(F.col("f").isNotNull(), dist.f_sf(
+        F.col("f"), F.greatest("df_between", F.lit(1)), F.greatest("df_within", F.lit(1)))))
     keys = [] if keyed else by
     return out.select(*keys, "k", "n", "ss_between", "ss_within", "df_between", "df_within", "f", "p_value")
 

@@ -11,7 +11,7 @@ series and day); each series is then fitted in its own group by
 ``applyInPandas``.  A group holds one row per calendar day of one series,
 so its size is bounded by the time span, not by the data volume, and any
 number of series fit in parallel.  Points far off a first fit (outages,
-tracking gaps) get zero weight in the second.  Intervals use the residual
+tracking gaps) count less in the second, the less the farther off they are.  Intervals use the residual
 spread and widen with the distance past the end of the history.
 """
 
@@ -49,7 +49,7 @@ def design_matrix(ds: pd.Series, origin: date, span: int, holiday_days: dict[str
 
 
 def _ridge(x: np.ndarray, y: np.ndarray, w: np.ndarray, penalty: float) -> np.ndarray:
-    hinge = np.zeros(x.shape[1])
+    hinge = np.full(x.shape[1], 1e-4)
     hinge[2:2 + CHANGEPOINTS] = penalty
     xw = x * w[:, None]
     return np.linalg.solve(xw.T @ x + np.diag(hinge + 1e-9), xw.T @ y)
@@ -62,7 +62,7 @@ def fit_one(frame: pd.DataFrame, origin: date, span: int, holiday_days: dict[str
     x = design_matrix(frame["ds"], origin, span, holiday_days)
     known = frame["y"].notna().to_numpy()
     y = frame["y"].to_numpy(float)
-    if known.sum() < x.shape[1] // 2:
+    if not known.any():
         frame["yhat"] = np.nan
         frame["yhat_lower"] = np.nan
         frame["yhat_upper"] = np.nan
@@ -73,12 +73,11 @@ def fit_one(frame: pd.DataFrame, origin: date, span: int, holiday_days: dict[str
     coef = _ridge(x, yk, w, 10.0)
     resid = yk - x @ coef
     mad = float(np.median(np.abs(resid[known]))) * 1.4826
-    w = np.where(known & (np.abs(resid) <= OUTLIER_Z * max(mad, 1e-9)), 1.0, 0.0)
+    w = known * np.minimum(1.0, OUTLIER_Z * max(mad, 1e-9) / np.maximum(np.abs(resid), 1e-12)) ** 2
     penalty = max(10.0, (max(mad, 1e-9) / (CHANGEPOINT_PRIOR * scale)) ** 2)
     coef = _ridge(x, yk, w, penalty)
     yhat = x @ coef
-    used = w > 0
-    sigma = float(np.std((yk - yhat)[used], ddof=1)) if used.sum() > 1 else 0.0
+    sigma = math.sqrt(float(w @ (yk - yhat) ** 2) / max(float(w.sum()) - 1.0, 1.0))
     ahead = np.maximum(0, (pd.to_datetime(frame["ds"]) - pd.Timestamp(last)).dt.days.to_numpy(float))
     half = _Z.get(interval, _Z[0.8]) * sigma * np.sqrt(1.0 + ahead / 30.0)
     frame["yhat"] = yhat

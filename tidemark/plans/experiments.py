@@ -141,6 +141,11 @@ def poisson_bootstrap_ctr(spark: SparkSession, data_dir: str, control: int = 1,
         "share_positive DOUBLE")
 
 
+def bootstrap_ctr_by_segment(spark: SparkSession, data_dir: str, control: int = 1, test: int = 2) -> DataFrame:
+    """Poisson bootstrap of the CTR difference within each os and each gender."""
+    return X.poisson_bootstrap_by_segment(units(spark, data_dir, ("exp_group", "os", "gender")), ["os", "gender"], control, test, seed=SEED)
+
+
 def prob_superiority(spark: SparkSession, data_dir: str, x_group: int = 2, y_group: int = 1) -> DataFrame:
     """Exact P(X > Y) and P(X = Y) for per-user CTRs of two groups, from the rank sum of X.
 

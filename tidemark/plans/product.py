@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -334,8 +336,8 @@ SELECT event_date, 'age', age, sum(views)::BIGINT, sum(likes)::BIGINT, sum(messa
 SLICE_COLUMNS = ["event_date", "dimension", "dimension_value", *M.SLICE_COUNTERS]
 
 
-def run_daily_slices(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """Compute the daily slices of every date in the logs and write them, one partition per date.
+def run_daily_slices(spark: SparkSession, data_dir: str, target: str, dates: list[date] | None = None) -> DataFrame:
+    """Compute the daily slices of ``dates`` (default: every date in the logs) and write them, one partition per date.
 
     Rerunning replaces each recomputed date's partition (dynamic partition
     overwrite); dates not in the input keep their partitions.  Returns the
@@ -343,11 +345,16 @@ def run_daily_slices(spark: SparkSession, data_dir: str, target: str) -> DataFra
     """
     feed = load(spark, data_dir, "feed_actions", distinct=True)
     messages = load(spark, data_dir, "message_actions", distinct=True)
-    slices = M.daily_slices(feed, messages)
-    overwrite_partitions(slices, target, "event_date")
-    written = spark.read.parquet(target)
-    dates = slices.select("event_date").distinct()
-    return written.join(dates, "event_date", "left_semi").select(*SLICE_COLUMNS)
+    attributes = M.user_attributes(feed, messages)
+    if dates is not None:
+        chosen = reduce(or_, [time_range("time", d, d) for d in dates])
+        feed, messages = feed.where(chosen), messages.where(chosen)
+    overwrite_partitions(M.daily_slices(feed, messages, attributes), target, "event_date")
+    loaded = (load(spark, data_dir, t).select(utc_date("time").alias("event_date")) for t in ("feed_actions", "message_actions"))
+    days = reduce(DataFrame.union, loaded).distinct()
+    if dates is not None:
+        days = days.where(F.col("event_date").isin(dates))
+    return spark.read.parquet(target).join(days, "event_date", "left_semi").select(*SLICE_COLUMNS)
 
 
 def daily_slices_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,6 +362,35 @@ def daily_slices_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_daily_slices(spark, data_dir, f"{output_root(spark)}/daily_slices")
 
 
+RELOADED_DATES = [date(2026, 10, 1), date(2026, 10, 15)]
+
+
+def daily_slices_reload(spark: SparkSession, data_dir: str, dates: list[date] = RELOADED_DATES) -> DataFrame:
+    """Rebuild only ``dates`` of the ``daily_slices`` table, as after an outage; all others stay as they are."""
+    return run_daily_slices(spark, data_dir, f"{output_root(spark)}/daily_slices", dates)
+
+
+GROWTH_ACCOUNTING_SQL = """
+WITH a AS (SELECT user_id, time FROM feed_actions UNION ALL SELECT user_id, time FROM message_actions),
+w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', time)) AS DATE) AS week FROM a),
+f AS (SELECT user_id, min(week) AS first FROM w GROUP BY 1),
+s AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week FROM w),
+p AS (SELECT w.week, count(*) AS active, count(*) FILTER (WHERE w.week = f.first) AS new,
+             count(*) FILTER (WHERE b.week IS NOT NULL) AS retained
+      FROM w JOIN f USING (user_id) LEFT JOIN w b ON b.user_id = w.user_id AND b.week = w.week - 7 GROUP BY 1)
+SELECT s.week, coalesce(p.active, 0) AS active, coalesce(p.new, 0) AS new, coalesce(p.retained, 0) AS retained,
+       coalesce(p.active - p.new - p.retained, 0) AS returned,
+       coalesce(q.active, 0) - coalesce(p.retained, 0) AS lost
+FROM s LEFT JOIN p ON p.week = s.week LEFT JOIN p q ON q.week = s.week - 7
+"""
+
+
+def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly audience balance over feed and messenger: active, new, retained, returned and lost users."""
+    tables = (load(spark, data_dir, t).select("user_id", "time") for t in ("feed_actions", "message_actions"))
+    return M.growth_accounting(reduce(DataFrame.union, tables))
+
+
 # ---------------------------------------------------------------------------
 # Daily reports
 
@@ -363,6 +399,12 @@ def _report_window(as_of: date, days: int = 8):
     return first, as_of - timedelta(days=1)
 
 
+def every_date(daily: DataFrame, first: date, last: date) -> DataFrame:
+    """``daily`` with one row for each date from ``first`` to ``last``; dates it lacks have NULLs."""
+    days = daily.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("event_date"))
+    return days.join(daily, "event_date", "left")
+
+
 FEED_REPORT_COLUMNS = ["dau", "views", "likes", "ctr"]
 
 
@@ -374,7 +416,8 @@ def feed_report_frame(feed: DataFrame, as_of: date, days: int = 8) -> DataFrame:
     range windows over that one-row-per-date table.
     """
     first, last = _report_window(as_of, days)
-    kpis = M.feed_kpis(feed.where(time_range("time", first - timedelta(days=7), last)))
+    kpis = every_date(M.feed_kpis(feed.where(time_range("time", first - timedelta(days=7), last))), first - timedelta(days=7), last)
+    kpis = kpis.fillna(0, ["dau", "views", "likes", "events", "posts"])
     changes = []
     for m in FEED_REPORT_COLUMNS:
         for lag, suffix in ((1, "day_change"), (7, "week_change")):
@@ -459,7 +502,7 @@ def app_report_frame(feed: DataFrame, messages: DataFrame, as_of: date, days: in
         F.count_if(F.col("source") == "ads").alias("new_users_ads"),
         F.count_if(F.col("source") == "organic").alias("new_users_organic"))
     wide = fk.join(mk, "event_date", "full").join(au, "event_date", "full").join(nu, "event_date", "left")
-    wide = wide.where(F.col("event_date").between(F.lit(calc_first), F.lit(last)))
+    wide = every_date(wide, calc_first, last)
     wide = wide.fillna(0, subset=["feed_dau", "views", "likes", "posts", "feed_events", "senders", "messages",
                                   "app_dau", "app_dau_ios", "app_dau_android", "new_users", "new_users_ads",
                                   "new_users_organic"])

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import epoch_seconds_date
+from tidemark.functions.timecols import MICROS_PER_DAY, epoch_seconds_date, utc_date, week_start
 
 from tidemark.operators import retention as R
 from tidemark.plans.common import load, publish
@@ -160,3 +160,45 @@ def persistent_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users still logging in from the twelfth 31-day period after registration on."""
     regs, logins = _inputs(spark, data_dir)
     return R.persistent_users(regs, logins)
+
+
+RETENTION_BY_SOURCE_SQL = """
+WITH r AS (SELECT uid, min(reg_ts) AS reg_ts FROM registrations GROUP BY 1),
+m AS (SELECT CAST(to_timestamp(max(reg_ts) - 15 * 7 * 86400) AT TIME ZONE 'UTC' AS DATE) AS d FROM r),
+s AS (SELECT epoch(CAST(date_trunc('week', d) AS TIMESTAMP))::BIGINT AS start FROM m),
+j AS (SELECT l.uid, a.source, CAST(floor((l.auth_ts - r.reg_ts) / (7 * 86400)) AS INTEGER) AS period,
+             CAST(date_trunc('week', CAST(to_timestamp(r.reg_ts) AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS cohort
+      FROM logins l JOIN r ON l.uid = r.uid LEFT JOIN account_sources a ON a.uid = l.uid, s
+      WHERE r.reg_ts >= s.start AND l.auth_ts >= s.start),
+c AS (SELECT cohort, source, period, count(DISTINCT uid) AS users FROM j WHERE period BETWEEN 0 AND 15 GROUP BY 1, 2, 3)
+SELECT c.cohort, c.source, c.period, c.users, c.users / b.users AS share
+FROM c LEFT JOIN c b ON b.cohort = c.cohort AND b.source IS NOT DISTINCT FROM c.source AND b.period = 0
+"""
+
+
+def retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cohort retention split by the source that brought each account; accounts without one are a group."""
+    regs, logins = _inputs(spark, data_dir)
+    activity = R.cohort_activity(regs, logins, R.CohortSpec.of("weekly"))
+    sources = load(spark, data_dir, "account_sources").select("uid", "source")
+    users = activity.join(sources, "uid", "left").groupBy("cohort", "source", "period").agg(F.count_distinct("uid").alias("users"))
+    base = F.max(F.when(F.col("period") == 0, F.col("users"))).over(Window.partitionBy("cohort", "source"))
+    return users.select("cohort", "source", "period", "users", F.try_divide("users", base).alias("share"))
+
+
+MESSENGER_RETENTION_SQL = """
+WITH s AS (SELECT user_id, min(time) AS start FROM message_actions GROUP BY 1),
+j AS (SELECT m.user_id, CAST(date_trunc('week', timezone('UTC', s.start)) AS DATE) AS cohort,
+             CAST(floor((epoch_us(m.time) - epoch_us(s.start)) / (7 * 86400 * 1000000.0)) AS INTEGER) AS period
+      FROM message_actions m JOIN s USING (user_id)),
+c AS (SELECT cohort, period, count(DISTINCT user_id) AS users FROM j GROUP BY 1, 2)
+SELECT c.cohort, c.period, c.users, c.users / b.users AS share FROM c JOIN c b ON b.cohort = c.cohort AND b.period = 0
+"""
+
+
+def messenger_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classic retention of messenger senders by the week of the first message they sent."""
+    sent = load(spark, data_dir, "message_actions").select("user_id", F.unix_micros("time").alias("at"), utc_date("time").alias("day"))
+    starts = sent.groupBy("user_id").agg(F.min("at").alias("start"), week_start(F.min("day")).alias("cohort"))
+    period = F.floor((F.col("at") - F.col("start")) / (7 * MICROS_PER_DAY)).cast("int")
+    return R.classic_retention(sent.join(starts, "user_id").select(F.col("user_id").alias("uid"), "cohort", period.alias("period")))

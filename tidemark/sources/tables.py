@@ -20,6 +20,7 @@ SCHEMAS: dict[str, str] = {
     ),
     "registrations": "reg_ts BIGINT, uid BIGINT",
     "logins": "auth_ts BIGINT, uid BIGINT",
+    "account_sources": "uid BIGINT, source STRING, platform STRING",
     "revenue_test": "user_id BIGINT, revenue DOUBLE, testgroup STRING",
     "aa_split": "uid BIGINT, experiment_variant INT, version STRING, operating_system STRING, purchase INT",
     "installs": "device_id STRING, installation_date TIMESTAMP, source STRING, install_cost DOUBLE",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.metrics import iqr_anomalies, is_like, is_view
-from tidemark.sources.sinks import overwrite_partitions
+from tidemark.sources.sinks import overwrite_partitions, recorded
 
 
 def closed_buckets(feed_stream: DataFrame, minutes: int = 15, lateness: str = "1 day") -> DataFrame:
@@ -82,8 +82,5 @@ def run_stream_alerts(spark: SparkSession, feed_stream: DataFrame, store: str, a
     query = (closed_buckets(feed_stream, minutes, lateness).writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
-    try:
-        return spark.read.parquet(alerts).drop("batch_id", "message")
-    except Exception:
-        return spark.createDataFrame([], "bucket_start TIMESTAMP, metric STRING, value DOUBLE, lower DOUBLE, "
-                                         "upper DOUBLE, deviation DOUBLE")
+    return recorded(spark, alerts, "bucket_start TIMESTAMP, metric STRING, value DOUBLE, lower DOUBLE, "
+                                   "upper DOUBLE, deviation DOUBLE")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import utc_date
 from tidemark.operators.metrics import daily_slices
-from tidemark.sources.sinks import overwrite_partitions
+from tidemark.sources.sinks import overwrite_partitions, recorded
 from tidemark.sources.tables import SCHEMAS
 
 FEED_COLUMNS = [c.split()[0] for c in SCHEMAS["feed_actions"].split(", ")]
@@ -88,10 +88,7 @@ def run_incremental_slices(spark: SparkSession, feed_stream: DataFrame, message_
     msg_schema = SCHEMAS["message_actions"] + ", event_date DATE, batch_id BIGINT"
 
     def read(path, schema):
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception:
-            return spark.createDataFrame([], schema)
+        return recorded(spark, path, schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("event_date", utc_date("time")).persist()
