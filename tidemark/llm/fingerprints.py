@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import settled
 from tidemark.llm.words import U64, mixed, slices, words_of
 
 #: Share of documents a lexicon term occurs in.  The lexicon has at most (mean distinct terms of a text) / LEAST_SHARE terms.
@@ -134,5 +135,6 @@ def compared(pairs: DataFrame, terms: np.ndarray) -> DataFrame:
                                    "edited_sha256": pa.array(digests), "fingerprint": pa.array(as_text(own)), "edited_fingerprint": pa.array(as_text(edited)),
                                    "near_edited": pa.array(likeness(own, edited)), "near_next": pa.array(likeness(own, next_))})
 
-    return pairs.select("doc_id", "text", "edited", "next").mapInArrow(
-        marked, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+    return settled(pairs.select("doc_id", "text", "edited", "next").mapInArrow(
+        marked, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"),
+        batch_rows=500)

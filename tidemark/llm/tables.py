@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.session import checkpoint_root
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BROADCAST_ROWS = 200_000
 #: Links that one task reduces to a forest at once.
 PART_LINKS = 2_000_000
@@ -21,20 +22,23 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def settled(df: DataFrame) -> DataFrame:
+def settled(df: DataFrame, batch_rows: int | None = None) -> DataFrame:
     """The table written to the cluster's shared checkpoint folder and read back.
 
     So a lost executor costs no recomputation.  Nothing needs the shuffle
     files behind the table any more, and Spark is told to delete them at
-    once; else the disks would hold the files of all steps.
+    once; else the disks would hold the files of all steps.  ``batch_rows``
+    limits the rows that Python functions get at a time, for very wide rows.
     """
     spark, path = df.sparkSession, f"{checkpoint_root(df.sparkSession)}/settled-{uuid.uuid4().hex}"
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    before = {key: spark.conf.get(key) for key in (SHUFFLE_CLEANUP, BATCH_ROWS)}
     spark.conf.set(SHUFFLE_CLEANUP, "true")
+    spark.conf.set(BATCH_ROWS, str(batch_rows or before[BATCH_ROWS]))
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
