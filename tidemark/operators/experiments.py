@@ -1,8 +1,8 @@
 """Experiment analysis over per-user units: ratio metrics, resampling and A/A checks.
 
 Resampling never collects units: replicates are rows keyed by
-``replicate``, every draw is a hash of (seed, replicate, draw or unit) and the
-replicate statistics are aggregated straight after they are generated.
+``replicate``, every draw is seeded by what it draws from and the replicate
+statistics are aggregated straight after they are generated.
 """
 
 from __future__ import annotations
@@ -12,15 +12,17 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.random import uniform
-from tidemark.operators.frames import safe_div, spread
+from tidemark.operators.frames import safe_div
 from tidemark.operators.metrics import is_like, is_view
 from tidemark.operators.ranks import exact_quantiles, row_index
 
+#: Rows that one task draws from at a time.
+BLOCK_ROWS = 10_000
+
 
 def _null():
     return F.lit(None).cast("double")
@@ -149,23 +151,53 @@ def poisson_bootstrap_by_segment(units: DataFrame, dimensions: Sequence[str], co
     return seen.join(drawn, by)
 
 
-def draws_with_replacement(spark, arm_sizes: dict, draws: int, replicates: int, seed: int) -> DataFrame:
-    """(arm, replicate, idx, times): how often row ``idx`` of each arm is drawn in each replicate.
+def _share_of_block(block: int, n: int, k: int, replicates: int, seeds: list[int], replace: bool,
+                    block_rows: int = BLOCK_ROWS) -> np.ndarray:
+    """How many of the k rows that each replicate draws from n rows lie in one block of ``block_rows`` rows.
 
-    Each replicate draws ``draws`` rows with replacement from every arm; the
-    draws are generated from a distributed range, never from the arm rows.
+    The draws are halved down a tree over the blocks.  All blocks take the
+    same seeds at the same node, so their shares add up to k.
+    """
+    low, high, share = 0, -(-n // block_rows), np.full(replicates, k)
+    while high - low > 1:
+        mid = (low + high) // 2
+        left, total = (mid - low) * block_rows, min(high * block_rows, n) - low * block_rows
+        rng = np.random.default_rng([*seeds, low, high])
+        first = rng.binomial(share, left / total) if replace else rng.hypergeometric(left, total - left, share)
+        share, low, high = (first, low, mid) if block < mid else (share - first, mid, high)
+    return share
+
+
+def sampled_moments(units: DataFrame, sizes: DataFrame, replicates: int, seed: int, strata: Sequence[str], id_col: str,
+                    replace: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Count, sum and sum of squares of ``value`` over k random rows of each stratum, for every replicate.
+
+    ``units`` has (strata..., id_col, value), ``sizes`` has (strata..., n, k):
+    the rows of a stratum and how many to draw, with or without replacement.
+    Rows are numbered and cut into blocks; each block draws its share of every
+    replicate and passes on sums only, so no draw is ever shuffled.  NULL
+    values count as drawn and add nothing to the sums.
     """
-    frames = []
-    for arm, size in arm_sizes.items():
-        r = spark.range(replicates * draws).select(
-            F.lit(arm).alias("arm"), (F.col("id") / draws).cast("long").alias("replicate"),
-            F.col("id").alias("draw"))
-        u = uniform(seed, F.lit(str(arm)), F.col("draw"))
-        frames.append(r.select("arm", "replicate", F.least((u * size).cast("long"), F.lit(size - 1)).alias("idx")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    strata = list(strata)
+    keys = ", ".join(f"{name} {kind}" for name, kind in units.select(*strata).dtypes)
+    rows = row_index(units.select(*strata, id_col, F.col("value").cast("double").alias("value")), [id_col], strata)
+    rows = rows.join(sizes.select(*strata, F.col("n").alias("_n"), F.col("k").alias("_k")), strata).withColumn(
+        "_block", F.floor(F.col("idx") / block_rows))
+
+    def draw(key, block):
+        *stratum, number = key
+        values = np.nan_to_num(block.sort_values("idx")["value"].to_numpy(float))
+        seeds = [seed, zlib.crc32(repr([str(k) for k in stratum]).encode())]
+        share = _share_of_block(number, int(block["_n"].iat[0]), int(block["_k"].iat[0]), replicates, seeds, replace, block_rows)
+        rng, drawn = np.random.default_rng([*seeds, number]), np.flatnonzero(share)
+        sums = np.zeros((2, len(drawn)))
+        for i, size in enumerate(share[drawn]):
+            picked = values[rng.integers(len(values), size=size) if replace else rng.choice(len(values), size, False, shuffle=False)]
+            sums[:, i] = picked.sum(), picked @ picked
+        return pd.DataFrame({"replicate": drawn, **dict(zip(strata, stratum)), "n": share[drawn], "s1": sums[0], "s2": sums[1]})
+
+    return (rows.groupBy(*strata, "_block").applyInPandas(draw, f"replicate long, {keys}, n long, s1 double, s2 double")
+            .groupBy("replicate", *strata).agg(F.sum("n").alias("n"), F.sum("s1").alias("s1"), F.sum("s2").alias("s2")))
 
 
 def bootstrap_mean_diff(df: DataFrame, value: str, arm: str, first, second, replicates: int = 1000,
@@ -173,26 +205,15 @@ def bootstrap_mean_diff(df: DataFrame, value: str, arm: str, first, second, repl
     """Classic bootstrap of mean(second) - mean(first): one row per replicate with ``diff``.
 
     Each replicate draws max(n_first, n_second) rows with replacement from
-    each arm.  Rows are indexed with non-zero values first, so draws that
-    land on zeros (most users, for revenue) drop out before any shuffle.
+    each arm.  ``diff`` is NULL if an arm has no values.
     """
-    spark = df.sparkSession
     rows = df.where(F.col(arm).isin(first, second) & F.col(value).isNotNull()).select(
-        F.col(arm).cast("string").alias("arm"), F.col(value).cast("double").alias("value"), "_id")
-    rows = rows.withColumn("_zero", (F.col("value") == 0).cast("int"))
-    indexed = row_index(rows, ["_zero", "_id"], ["arm"])
-    sizes = {r["arm"]: (r["n"], r["nz"]) for r in indexed.groupBy("arm").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(1 - F.col("_zero")).alias("nz")).collect()}
-    m = max(v[0] for v in sizes.values())
-    draws = draws_with_replacement(spark, {a: v[0] for a, v in sizes.items()}, m, replicates, seed)
-    nonzero = F.coalesce(*[F.when(F.col("arm") == F.lit(a), F.lit(v[1])) for a, v in sizes.items()])
-    hits = draws.where(F.col("idx") < nonzero).groupBy("arm", "replicate", "idx").agg(F.count(F.lit(1)).alias("times"))
-    sums = hits.join(indexed.select("arm", "idx", "value"), ["arm", "idx"], "inner").groupBy("replicate").agg(
-        *[F.sum(F.when(F.col("arm") == F.lit(str(a)), F.col("times") * F.col("value"))).alias(f"s_{i}")
-          for i, a in enumerate((first, second))])
-    reps = spark.range(replicates).withColumnRenamed("id", "replicate")
-    sums = reps.join(sums, "replicate", "left").fillna(0.0)
-    return sums.select("replicate", ((F.col("s_1") - F.col("s_0")) / F.lit(float(m))).alias("diff"))
+        F.col(arm).alias("arm"), F.col(value).alias("value"), "_id")
+    sizes = rows.groupBy("arm").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sizes.withColumn("k", F.lit(sizes.agg(F.max("n")).first()[0]))
+    mean = lambda a: F.sum(F.when(F.col("arm") == F.lit(a), F.col("s1") / F.col("n")))
+    return (sampled_moments(rows, sizes, replicates, seed, ["arm"], "_id", replace=True)
+            .groupBy("replicate").agg((mean(second) - mean(first)).alias("diff")))
 
 
 def bootstrap_median_of_differences(df: DataFrame, value: str, arm: str, first, second, replicates: int = 1000,
@@ -216,111 +237,3 @@ def bootstrap_median_of_differences(df: DataFrame, value: str, arm: str, first,
         base = base.join(side, f"idx_{tag}", "inner")
     diffs = base.select("replicate", (F.col("v_x") - F.col("v_y")).alias("d"))
     return exact_quantiles(diffs, "d", {"stat": 0.5}, ["replicate"])
-
-
-def _draw_by_threshold(base: DataFrame, strata: list[str], id_col: str, plan: list, replicates: int, seed: int,
-                       margin_sd: float, threshold: bool) -> DataFrame:
-    """Per (replicate, stratum): moments of the k units with the smallest hash keys.
-
-    With ``threshold`` only units whose key is below a bound that at least
-    k units pass with overwhelming probability are ranked.  Work grows with
-    replicates x stratum size, so it serves strata not much larger than k.
-    """
-    def per_stratum(values):
-        expr = None
-        for row, v in zip(plan, values):
-            cond = None
-            for c in strata:
-                term = F.col(c) == F.lit(row[c])
-                cond = term if cond is None else cond & term
-            expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
-        return expr
-
-    ks = [int(r["k"]) for r in plan]
-    limit = F.lit(ks[0]) if len(set(ks)) == 1 else per_stratum(ks)
-    rows = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
-    rows = rows.withColumn("_u", uniform(seed, F.col("replicate").cast("long"), F.col(id_col).cast("long")))
-    if threshold:
-        bounds = [min(1.0, (k + margin_sd * k ** 0.5 + 10) / r["n"]) if r["n"] else 1.0 for k, r in zip(ks, plan)]
-        rows = rows.where(F.col("_u") < per_stratum(bounds))
-    order = Window.partitionBy("replicate", *strata).orderBy("_u", id_col)
-    picked = rows.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= limit)
-    v = F.col("value")
-    return picked.groupBy("replicate", *strata).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(v).alias("s1"), F.sum(v * v).alias("s2")).withColumn("_k", limit)
-
-
-def _draw_by_index(units: DataFrame, strata: list[str], id_col: str, row: dict, replicates: int, seed: int) -> DataFrame:
-    """Moments of a uniform k-subset per replicate of one large stratum, drawn as row indices.
-
-    Units are numbered 0..n-1 (a distributed row index); each replicate draws
-    a stream of uniform indices, and the first k distinct ones form the
-    subset (the first k distinct values of an i.i.d. uniform stream are a
-    uniform k-subset).  Work is replicates x (k + margin), whatever n is.
-    """
-    n, k = int(row["n"]), int(row["k"])
-    draws = k + k // 2 + 20
-    cond = None
-    for c in strata:
-        term = F.col(c) == F.lit(row[c])
-        cond = term if cond is None else cond & term
-    members = row_index(units.where(cond), [id_col], strata).select("idx", "value")
-    stream = units.sparkSession.range(replicates * draws).select(
-        (F.col("id") / draws).cast("long").alias("replicate"), F.col("id").alias("_j"))
-    tag = "|".join(str(row[c]) for c in strata)
-    stream = stream.withColumn("idx", F.least(
-        (uniform(seed, F.lit(tag), F.col("_j")) * n).cast("long"), F.lit(n - 1)))
-    first = stream.groupBy("replicate", "idx").agg(F.min("_j").alias("_j"))
-    order = Window.partitionBy("replicate").orderBy("_j")
-    picked = first.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= k)
-    v = F.col("value")
-    out = picked.join(members, "idx", "inner").groupBy("replicate").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(v).alias("s1"), F.sum(v * v).alias("s2"))
-    for c in strata:
-        out = out.withColumn(c, F.lit(row[c]))
-    return out.withColumn("_k", F.lit(k))
-
-
-def sample_moments_without_replacement(units: DataFrame, sizes: DataFrame, replicates: int, seed: int,
-                                       strata: Sequence[str], id_col: str, margin_sd: float = 8.0,
-                                       index_ratio: float = 4.0) -> DataFrame:
-    """Count, sum and sum of squares of ``value`` over a uniform k-subset per replicate and stratum.
-
-    ``units`` has (strata..., id_col, value); ``sizes`` gives (strata..., n, k)
-    for the strata to draw from (a short list, read to the driver).  Strata
-    at least ``index_ratio`` times larger than k draw row indices, at a cost
-    independent of their size; smaller strata rank hash keys of the units
-    under a threshold.  A replicate that falls short of k is redrawn
-    exactly (the threshold path without its bound).
-    """
-    strata = list(strata)
-    plan = sizes.collect()
-    schema_cols = ["replicate", *strata, "n", "s1", "s2"]
-    if not plan:
-        return units.sparkSession.createDataFrame(
-            [], ", ".join(["replicate BIGINT"] + [f"{k} {t}" for k, t in units.select(*strata).dtypes] +
-                          ["n BIGINT", "s1 DOUBLE", "s2 DOUBLE"]))
-    base = spread(units.select(*strata, id_col, F.col("value").cast("double").alias("value")), id_col)
-    large = [r for r in plan if r["k"] > 0 and r["n"] >= index_ratio * r["k"]]
-    small = [r for r in plan if r not in large]
-    parts = [_draw_by_index(base, strata, id_col, r, replicates, seed) for r in large]
-    if small:
-        sel = None
-        for r in small:
-            cond = None
-            for c in strata:
-                term = F.col(c) == F.lit(r[c])
-                cond = term if cond is None else cond & term
-            sel = cond if sel is None else sel | cond
-        parts.append(_draw_by_threshold(base.where(sel), strata, id_col, small, replicates, seed, margin_sd, True))
-    out = parts[0].select(*schema_cols, "_k")
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*schema_cols, "_k"))
-    out = out.persist(StorageLevel.MEMORY_AND_DISK)
-    check = out.agg(F.count(F.lit(1)).alias("cells"), F.count_if(F.col("n") < F.col("_k")).alias("short")).first()
-    expected = replicates * sum(1 for r in plan if r["k"] > 0)
-    if check["short"] or check["cells"] < expected:
-        out.unpersist()
-        out = _draw_by_threshold(base, strata, id_col, plan, replicates, seed, margin_sd, False)
-        out = out.persist(StorageLevel.MEMORY_AND_DISK)
-    return out.drop("_k")

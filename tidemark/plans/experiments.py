@@ -319,14 +319,14 @@ def aa_feed_validation(spark: SparkSession, data_dir: str, groups=(0, 1), tests:
                        alpha: float = 0.05, seed: int = SEED) -> DataFrame:
     """A/A check: repeated Welch tests on per-user CTR of users drawn without replacement from each group."""
     u = units(spark, data_dir).where((F.col("views") > 0) & F.col("exp_group").isin(*groups)).select(
-        F.col("exp_group").alias("arm"), "user_id", (F.col("likes") / F.col("views")).alias("value"))
+        F.col("exp_group").alias("arm"), "user_id", (F.col("likes") / F.col("views")).alias("value")).persist()
     sizes = u.groupBy("arm").agg(F.count(F.lit(1)).alias("n")).withColumn("k", F.least(F.col("n"), F.lit(size)))
     counts = {r["arm"]: r["n"] for r in sizes.collect()}
-    m = X.sample_moments_without_replacement(u, sizes, tests, seed, ["arm"], "user_id")
+    m = X.sampled_moments(u, sizes, tests, seed, ["arm"], "user_id")
     w = _arm_moments(m, "arm", groups[0], groups[1], ["replicate"]).select("*", *S.welch_columns())
     w = w.withColumn("p_value", S.p_value())
     rate = w.agg(F.avg(F.coalesce((F.col("p_value") <= alpha).cast("double"), F.lit(0.0))).alias("fpr")).first()["fpr"]
-    m.unpersist()
+    u.unpersist()
     return spark.createDataFrame(
         [(groups[0], groups[1], counts.get(groups[0], 0), counts.get(groups[1], 0), tests, rate,
           rate is not None and rate <= alpha)],
@@ -342,9 +342,7 @@ def aa_fpr_by_version(spark: SparkSession, data_dir: str, tests: int = 500, frac
     both = stats.groupBy("version").agg(F.count_if(F.col("variant").isin(0, 1)).alias("_arms")).where(F.col("_arms") == 2)
     stats = stats.where(F.col("variant").isin(0, 1)).join(both.select("version"), "version", "left_semi")
     sizes = stats.withColumn("k", F.least(F.lit(cap), F.floor(frac * F.col("n"))).cast("long"))
-    m = X.sample_moments_without_replacement(aa.join(both.select("version"), "version", "left_semi"),
-                                             sizes.select("version", "variant", "n", "k"), tests, seed,
-                                             ["version", "variant"], "uid")
+    m = X.sampled_moments(aa, sizes, tests, seed, ["version", "variant"], "uid")
     pick0, pick1 = F.col("variant") == 0, F.col("variant") == 1
     z = m.groupBy("version", "replicate").agg(
         F.sum(F.when(pick0, F.col("n"))).alias("n_0"), F.sum(F.when(pick0, F.col("s1"))).alias("x_0"),

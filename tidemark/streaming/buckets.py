@@ -13,15 +13,15 @@ def closed_buckets(feed_stream: DataFrame, minutes: int = 15, lateness: str = "1
     """Streaming (bucket_start, users, views, likes) for buckets the watermark has closed.
 
     Exact duplicates are dropped while the watermark still covers them;
-    distinct users are counted from the bucket's user set (streaming
-    aggregation has no distinct count).  In append mode each bucket is
-    emitted once, after the watermark passes its end; rows arriving later
-    than that are dropped.
+    rows are summed per bucket and user first, so no state row grows with a
+    bucket's users.  In append mode each bucket is emitted once, after the
+    watermark passes its end; rows arriving later than that are dropped.
     """
     dedup = feed_stream.withWatermark("time", lateness).dropDuplicates()
-    agg = dedup.groupBy(F.window("time", f"{minutes} minutes")).agg(
-        F.size(F.collect_set("user_id")).cast("long").alias("users"),
+    by_user = dedup.groupBy(F.window("time", f"{minutes} minutes"), "user_id").agg(
         F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"))
+    agg = by_user.groupBy(F.window("window", f"{minutes} minutes")).agg(
+        F.count("user_id").alias("users"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
     return agg.select(F.col("window.start").alias("bucket_start"), "users", "views", "likes")
 
 
