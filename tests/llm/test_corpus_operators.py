@@ -164,6 +164,15 @@ def test_license_notices_are_named_with_their_differences():
     assert license_notices.notice_in("He lost his driving licence on the way home.") is None
 
 
+def test_license_notices_are_found_in_long_lines():
+    rng = random.Random(4)
+    around = [" ".join(f"word{rng.randrange(3000)}" for _ in range(800)) for _ in range(2)]
+    for name, texts in license_notices.TEMPLATES.items():
+        for notice in texts:
+            line = f"{around[0]} {notice} {around[1]}"
+            assert [(at, found[0]) for at, found in license_notices.notices_of(line)] == [(len(around[0]) + 1, name)]
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     items = spark.createDataFrame([], "item_id long, text string")
     for out in (similarity_join.near_duplicates(empty), repeated_passages.without_repeated_passages(empty), packing.packed_documents(empty),

@@ -1,16 +1,19 @@
 """License notices in documents, found by conditional compression.
 
-A block of text that repeats a license's wording gets much shorter when
-Zstandard may refer to that wording as a dictionary.  Templates are ranked by
-how much they save; the best one is confirmed by comparing its words with the
-block's.
+A passage that repeats a license's wording gets much shorter when Zstandard
+may refer to that wording as a dictionary.  Passages are cut out where most
+words of a template stand in order, so that the text around them does not
+count; licenses are ranked by how much they save there, and the best one is
+confirmed by comparing its words with the passage's.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from difflib import Match, SequenceMatcher
 from functools import lru_cache
 
 import pyarrow as pa
@@ -38,51 +41,100 @@ TEMPLATES = {
     "CC0-1.0": ("Dedicated to the public domain under CC0 1.0.",),
     "proprietary": ("All rights reserved.",),
 }
-#: A block is looked at if it has one of these; a notice covers at least this share of a template's words.
+#: A line is looked at if it has one of these; a notice covers at least this share of a template's words, with few others between.
 _CANDIDATE = re.compile(r"licen[cs]e|copyright|rights reserved|permission is hereby|redistribut|free software|public domain|creative commons", re.I)
-LEAST_COVERED = 0.85
-_WORDS = re.compile(r"[\w.+-]*\w")
+LEAST_COVERED, MOST_ADDED = 0.85, 3
+_WORDS = re.compile(r"\w+(?:[.+-]+\w+)*")
+_TEMPLATE_WORDS = {name: [_WORDS.findall(t.lower()) for t in sorted(texts, key=len, reverse=True)] for name, texts in TEMPLATES.items()}
 
 
 @lru_cache(maxsize=1)
 def _compressors() -> dict[str, zstandard.ZstdCompressor]:
-    raw = {name: zstandard.ZstdCompressionDict(" ".join(texts).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) for name, texts in TEMPLATES.items()}
+    raw = {name: zstandard.ZstdCompressionDict(" ".join(w for words in texts for w in words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+           for name, texts in _TEMPLATE_WORDS.items()}
     return {"": zstandard.ZstdCompressor(level=3), **{name: zstandard.ZstdCompressor(level=3, dict_data=d) for name, d in raw.items()}}
 
 
+def _aligned(words: list[str], own: list[str]) -> list[Match]:
+    """Runs of a template's words that ``own`` has in order and close together; none if they are too few."""
+    same = [m for m in SequenceMatcher(None, words, own, autojunk=False).get_matching_blocks() if m.size]
+    while same and same[-1].b + same[-1].size - same[0].b > len(words) + MOST_ADDED:
+        same.pop(0 if same[0].size < same[-1].size else -1)
+    return same if sum(m.size for m in same) >= LEAST_COVERED * len(words) else []
+
+
 @lru_cache(maxsize=100_000)
-def notice_in(block: str) -> tuple[str, int, list[str], list[str]] | None:
+def notice_in(passage: str) -> tuple[str, int, list[str], list[str]] | None:
     """License, bytes saved, and the words that the notice lacks or has beyond its template; None without a notice."""
-    data, sizes = block.encode(), {}
-    for name, compressor in _compressors().items():
-        sizes[name] = len(compressor.compress(data))
-    own = _WORDS.findall(block.lower())
+    own = _WORDS.findall(passage.lower())
+    data = " ".join(own).encode()
+    sizes = {name: len(compressor.compress(data)) for name, compressor in _compressors().items()}
     for name in sorted(TEMPLATES, key=lambda n: (sizes[n], n)):
         saved = sizes[""] - sizes[name]
         if saved <= 0:
             return None
-        for template in sorted(TEMPLATES[name], key=len, reverse=True):
-            words = _WORDS.findall(template.lower())
-            same = [m for m in SequenceMatcher(None, words, own, autojunk=False).get_matching_blocks() if m.size]
-            if same and sum(m.size for m in same) >= LEAST_COVERED * len(words) and (end := same[-1].b + same[-1].size) - same[0].b <= len(words) + 3:
+        for words in _TEMPLATE_WORDS[name]:
+            if same := _aligned(words, own):
                 kept = {i for m in same for i in range(m.a, m.a + m.size)}
                 used = {i for m in same for i in range(m.b, m.b + m.size)}
                 missing = [w for i, w in enumerate(words) if i not in kept]
                 if any(c.isdigit() for w in missing for c in w):
                     continue  # another version of the license
-                return name, saved, missing, [own[i] for i in range(same[0].b, end) if i not in used]
+                return name, saved, missing, [own[i] for i in range(same[0].b, same[-1].b + same[-1].size) if i not in used]
     return None
 
 
+def _passages(own: list[str]) -> set[tuple[int, int]]:
+    """First word, and the one after the last, of each passage that has most words of some template in order.
+
+    Such words lie about as far from each other as in the template, so many
+    share nearly the same distance between their places here and there.
+    """
+    at, found = defaultdict(list), set()
+    for i, word in enumerate(own):
+        at[word].append(i)
+    for words in (w for texts in _TEMPLATE_WORDS.values() for w in texts):
+        least = LEAST_COVERED * len(words)
+        if sum(w in at for w in words) < least:
+            continue
+        drift = math.ceil(2 * (len(words) - least)) + MOST_ADDED
+        votes = Counter(b - a for a, w in enumerate(words) for b in at.get(w, ()))
+        shifts, total, ahead, done = sorted(votes), 0, 0, -len(words)
+        for shift in shifts:
+            while ahead < len(shifts) and shifts[ahead] <= shift + drift:
+                total += votes[shifts[ahead]]
+                ahead += 1
+            begin = max(0, shift)
+            if total >= least and shift >= done and (same := _aligned(words, own[begin:shift + drift + len(words)])):
+                end = begin + same[-1].b + same[-1].size
+                found.add((begin + same[0].b, end))
+                done = end - drift
+            total -= votes[shift]
+    return found
+
+
+def notices_of(text: str) -> list[tuple[int, tuple[str, int, list[str], list[str]]]]:
+    """Where each notice of a text begins, and what ``notice_in`` tells of it; of overlapping ones, that which saves most."""
+    places = list(_WORDS.finditer(text))
+    own = [m[0].lower() for m in places]
+    found = [(-notice[1], *span, notice) for span in _passages(own) if (notice := notice_in(" ".join(own[slice(*span)])))]
+    taken, kept = bytearray(len(own)), []
+    for _, begin, end, notice in sorted(found):
+        if not any(taken[begin:end]):
+            taken[begin:end] = b"\1" * (end - begin)
+            kept.append((places[begin].start(), notice))
+    return sorted(kept)
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             text = text.as_py()
             if text and _CANDIDATE.search(text):
-                for at, block in enumerate(text.split("\n")):
-                    if _CANDIDATE.search(block) and (found := notice_in(block)):
-                        rows.append((doc, at, *found))
+                for at, line in enumerate(text.split("\n")):
+                    if _CANDIDATE.search(line):
+                        rows += [(doc, at, *notice) for _, notice in notices_of(line)]
         if rows:
             doc, at, name, saved, missing, added = zip(*rows)
             yield pa.record_batch({"doc_id": pa.array(doc, pa.int64()), "line": pa.array(at, pa.int32()), "license": pa.array(name), "bytes_saved": pa.array(saved, pa.int32()),
@@ -90,7 +142,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
-    """Each line of ``docs (doc_id, text)`` that carries a license notice.
+    """Each license notice in a line of ``docs (doc_id, text)``, however long the line is.
 
     Returns ``doc_id, line`` (from 0)``, license, bytes_saved, words_missing,
     words_added``; the last two tell how the wording differs from the usual
