@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -173,6 +174,16 @@ def test_license_notices_are_found_in_long_lines():
             assert [(at, found[0]) for at, found in license_notices.notices_of(line)] == [(len(around[0]) + 1, name)]
 
 
+def test_license_headers_are_found_across_lines(spark):
+    wrapped = {name: textwrap.fill(license_notices.TEMPLATES[name][-1], 60, initial_indent=" * ", subsequent_indent=" * ") for name in ("MIT", "BSD-3-Clause", "GPL-3.0")}
+    header = "# Copyright (c) 2020, Some Authors. All rights reserved.\n#\n"  # made up for the test
+    docs = [(1, wrapped["MIT"]), (2, header + wrapped["BSD-3-Clause"]), (3, "x\n\n" + wrapped["GPL-3.0"]), (4, header),
+            (5, "Code: Released under the MIT License. Text: Licensed under CC BY 4.0.")]
+    found = license_notices.license_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["line"], r["license"]) for r in found) == [
+        (1, 0, "MIT"), (2, 2, "BSD-3-Clause"), (3, 2, "GPL-3.0"), (4, 0, "proprietary"), (5, 0, "CC-BY-4.0"), (5, 0, "MIT")]
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     items = spark.createDataFrame([], "item_id long, text string")
     for out in (similarity_join.near_duplicates(empty), repeated_passages.without_repeated_passages(empty), packing.packed_documents(empty),

@@ -41,8 +41,8 @@ TEMPLATES = {
     "CC0-1.0": ("Dedicated to the public domain under CC0 1.0.",),
     "proprietary": ("All rights reserved.",),
 }
-#: A line is looked at if it has one of these; a notice covers at least this share of a template's words, with few others between.
-_CANDIDATE = re.compile(r"licen[cs]e|copyright|rights reserved|permission is hereby|redistribut|free software|public domain|creative commons", re.I)
+#: A text is looked at if it has one of these; a notice covers at least this share of a template's words, with few others between.
+_CANDIDATE = re.compile(r"licen[cs]e|reserved|hereby\W+granted|redistribut|free\W+software|public\W+domain|creative\W+commons", re.I)
 LEAST_COVERED, MOST_ADDED = 0.85, 3
 _WORDS = re.compile(r"\w+(?:[.+-]+\w+)*")
 _TEMPLATE_WORDS = {name: [_WORDS.findall(t.lower()) for t in sorted(texts, key=len, reverse=True)] for name, texts in TEMPLATES.items()}
@@ -114,7 +114,10 @@ def _passages(own: list[str]) -> set[tuple[int, int]]:
 
 
 def notices_of(text: str) -> list[tuple[int, tuple[str, int, list[str], list[str]]]]:
-    """Where each notice of a text begins, and what ``notice_in`` tells of it; of overlapping ones, that which saves most."""
+    """Where each notice of a text begins, and what ``notice_in`` tells of it; of overlapping ones, that which saves most.
+
+    Rights reserved right before a license belong to the copyright line of its header, and are no notice of their own.
+    """
     places = list(_WORDS.finditer(text))
     own = [m[0].lower() for m in places]
     found = [(-notice[1], *span, notice) for span in _passages(own) if (notice := notice_in(" ".join(own[slice(*span)])))]
@@ -122,8 +125,11 @@ def notices_of(text: str) -> list[tuple[int, tuple[str, int, list[str], list[str
     for _, begin, end, notice in sorted(found):
         if not any(taken[begin:end]):
             taken[begin:end] = b"\1" * (end - begin)
-            kept.append((places[begin].start(), notice))
-    return sorted(kept)
+            kept.append((begin, end, notice))
+    kept.sort()
+    following = [begin for begin, _, _ in kept[1:]] + [math.inf]
+    return [(places[begin].start(), notice) for (begin, end, notice), after in zip(kept, following)
+            if notice[0] != "proprietary" or after - end > MOST_ADDED]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,9 +138,10 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             text = text.as_py()
             if text and _CANDIDATE.search(text):
-                for at, line in enumerate(text.split("\n")):
-                    if _CANDIDATE.search(line):
-                        rows += [(doc, at, *notice) for _, notice in notices_of(line)]
+                line, before = 0, 0
+                for at, notice in notices_of(text):
+                    line, before = line + text.count("\n", before, at), at
+                    rows.append((doc, line, *notice))
         if rows:
             doc, at, name, saved, missing, added = zip(*rows)
             yield pa.record_batch({"doc_id": pa.array(doc, pa.int64()), "line": pa.array(at, pa.int32()), "license": pa.array(name), "bytes_saved": pa.array(saved, pa.int32()),
@@ -142,11 +149,12 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
-    """Each license notice in a line of ``docs (doc_id, text)``, however long the line is.
+    """Each license notice in ``docs (doc_id, text)``, also one wrapped over several lines.
 
-    Returns ``doc_id, line`` (from 0)``, license, bytes_saved, words_missing,
-    words_added``; the last two tell how the wording differs from the usual
-    one.  Null and empty texts have none; repeated rows are each reported.
+    Returns ``doc_id, line, license, bytes_saved, words_missing,
+    words_added``: the line (from 0) is where the notice begins, and the last
+    two tell how its wording differs from the usual one.  Null and empty texts
+    have none; repeated rows are each reported.
     """
     return docs.select("doc_id", "text").mapInArrow(
         _scan, "doc_id long, line int, license string, bytes_saved int, words_missing array<string>, words_added array<string>")
