@@ -75,6 +75,13 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(smallest_reachable([shingles(t) for t in made_up_texts()])))
 
 
+def test_documents_without_an_own_id_stay(spark):
+    text = lambda k: " ".join(f"w{k}x{i}" for i in range(60))
+    rows = [(1, text(1)), (None, text(1)), (None, text(2)), (None, text(2)), (None, text(2) + " more"), (7, text(3)), (7, text(4)), (None, text(1) + " more"), (None, " "), (None, None), (8, "")]
+    kept = similarity_join.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], (r["text"] or "")[:3].strip()) for r in kept) == Counter([(1, "w1x"), (None, "w2x"), (7, "w3x"), (7, "w4x"), (None, ""), (None, ""), (8, "")])
+
+
 def test_components_do_not_depend_on_how_links_are_split(spark, monkeypatch):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 300), (300, 200)], "a long, b long").repartition(4)
     whole = set(tables.components(links).collect())

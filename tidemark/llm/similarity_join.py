@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import components, read, settled
@@ -56,7 +56,7 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if some.any():
             keys[some] = _bands(sets, np.r_[first[:-1][some], first[-1]])
         yield pa.record_batch({
-            "doc_id": batch["doc_id"], "n_shingles": pa.array(size, pa.int64()),
+            "doc_id": batch["doc_id"], "row": batch["row"], "n_shingles": pa.array(size, pa.int64()),
             "node": pa.array(_nodes(sets, first), mask=~some),
             "bands": pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1) * BANDS, pa.int32()), pa.array(keys.ravel())),
         })
@@ -71,6 +71,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"family": batch["family"], "node": batch["node"], "shingles": whole}).filter(pa.array(same))
 
 
+def _unnamed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Node and shingle set of each text."""
+    for batch in slices(batches):
+        sets, first = shingle_sets(words_of(batch["text"], lower=True), SHINGLE_WORDS)
+        whole = pa.array([sets[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
+        yield pa.record_batch({"node": pa.array(_nodes(sets, first)), "shingles": whole}).filter(pa.array(np.diff(first) > 0))
+
+
 def _probed(found: np.ndarray, shared: np.ndarray, needed: np.ndarray, lists: list[np.ndarray]) -> np.ndarray:
     """Those of ``found`` that reach their needed overlap once looked up in the (long) lists as well."""
     for i, members in enumerate(lists):
@@ -173,6 +181,33 @@ def _links_of_families(sets: DataFrame) -> DataFrame:
     return links.union(joined).union(_links(final, "task"))
 
 
+def _row_key() -> Column:
+    """Equal for rows that repeat both doc_id and text."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id, row, n_shingles, node``, and each node's ``node, id, row, root``.
+
+    ``id`` is the smallest doc_id of a node, ``row`` the key of a row that has
+    it, and nodes that links join have the same ``root``.
+    """
+    marks = settled(docs.select("doc_id", "text", _row_key().alias("row")).mapInArrow(
+        _mark, "doc_id long, row long, n_shingles long, node long, bands array<long>"))
+    nodes = marks.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("id"), F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row"), F.first("bands").alias("bands"))
+    keys = nodes.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b <> last").drop("last")
+    families = components(keys.join(shared, "key").select(F.col("node").alias("a"), "b")).withColumnRenamed("root", "family")
+    of_family = nodes.select("node", "id").join(families, "node")
+    texts = docs.select("doc_id", "text").join(of_family, F.col("doc_id") == F.col("id")).select("family", "node", "text")
+    unnamed = (docs.where("doc_id is null").select("text").mapInArrow(_unnamed_sets, "node long, shingles binary").dropDuplicates(["node"])
+               .join(of_family.where("id is null"), "node").select("family", "node", "shingles"))
+    sets = settled(texts.mapInArrow(_sets, "family long, node long, shingles binary").union(unnamed))
+    roots = components(_links_of_families(sets))
+    return marks.drop("bands"), nodes.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """For each row of ``docs (doc_id, text)``: ``doc_id, n_shingles, component_id``.
 
@@ -183,32 +218,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     themselves; equal texts are always linked; a null doc_id takes part and
     is reported with the component of its text.  Other columns are ignored.
     """
-    marks = settled(docs.select("doc_id", "text").mapInArrow(
-        _mark, "doc_id long, n_shingles long, node long, bands array<long>"))
-    nodes = marks.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
-    keys = nodes.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b <> last").drop("last")
-    families = components(keys.join(shared, "key").select(F.col("node").alias("a"), "b")).withColumnRenamed("root", "family")
-    of_family = nodes.select("node", "id").join(families, "node")
-    texts = docs.select("doc_id", "text").join(of_family, F.col("doc_id") == F.col("id")).select("family", "node", "text")
-    sets = settled(texts.mapInArrow(_sets, "family long, node long, shingles binary"))
-    roots = components(_links_of_families(sets))
-    least = (nodes.select("node", "id").join(roots, "node").groupBy("root").agg(F.min("id").alias("component_id")))
-    joined = roots.join(least, "root").select("node", "component_id")
-    known = nodes.select("node", "id").join(joined, "node", "left").select("node", F.coalesce("component_id", "id").alias("component_id"))
-    return (marks.drop("bands").join(known, "node", "left")
+    marks, nodes = _grouped(docs)
+    least = nodes.groupBy("root").agg(F.min("id").alias("component_id"))
+    known = nodes.select("node", "root").join(least, "root").select("node", "component_id")
+    return (marks.join(known, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document, the one of the smallest doc_id, left of each group of near duplicates.
 
-    Rows that repeat a doc_id count as copies.  Blank texts are kept.
+    Rows without a doc_id take part and stay if their group has no other.
+    Different texts that share a doc_id are different documents; rows that
+    repeat both count as copies.  Blank texts are kept.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    once = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return (docs.join(kept, "doc_id", "left_semi").withColumn("_row", F.row_number().over(once))
-            .where("_row = 1").drop("_row"))
+    marks, nodes = _grouped(docs)
+    kept = (nodes.groupBy("root").agg(F.min_by("row", F.struct(F.col("id").isNull(), "id", "row")).alias("_key")).select("_key")
+            .union(marks.where("node is null and doc_id is not null").select("row").distinct()))
+    once = Window.partitionBy("_key").orderBy("doc_id")
+    blank_unnamed = docs.where(F.col("doc_id").isNull() & ~F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False)))
+    return (docs.withColumn("_key", _row_key()).join(kept, "_key", "left_semi").withColumn("_row", F.row_number().over(once))
+            .where("_row = 1").select(docs.columns).union(blank_unnamed))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
