@@ -165,6 +165,13 @@ def test_page_text_leaves_out_what_is_not_the_article():
     assert page_text.main_text(None, weights) == page_text.main_text("<p", {}).strip("<p") == ""
 
 
+@pytest.mark.parametrize("opening", ['<body class="no-sidebar"><article class="post category-social">', '<body id="header"><article class="comments">',
+                                     '<body><div class="layout has-sidebar"><article>'])
+def test_page_text_does_not_depend_on_theme_classes(opening):
+    page = f'<html class="navigation">{opening}<p>All of the text.</p><div class="cookie-notice">We use cookies</div></article></body></html>'
+    assert page_text.main_text(page, {"p": 1.0}) == "All of the text."
+
+
 def test_license_notices_are_named_with_their_differences():
     assert license_notices.notice_in("Released under the MIT License.")[0] == "MIT"
     assert license_notices.notice_in("This work is licensed under the GNU General Public License, version 2.") is None

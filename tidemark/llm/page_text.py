@@ -33,6 +33,13 @@ _APART = frozenset("aside button dialog footer form header menu nav".split())
 _APART_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header "
                          "menu nav navbar navigation newsletter notice popup promo related respond share sharing sidebar social sponsored "
                          "subscribe toolbar widget".split())
+#: These hold the page or its article, whatever they are called.
+_NEVER_APART = frozenset("html body main article".split())
+
+
+def _named_apart(attributes: str) -> bool:
+    """Whether a class, id or role consists of such names only: "cookie-notice" does, "no-sidebar" does not."""
+    return any(_APART_NAMES.issuperset(re.findall(r"[^_-]+", x) or [""]) for found in _NAMES.findall(attributes) for x in "".join(found).lower().split())
 
 
 def tokens_of(html: str) -> Iterator[tuple[str, str | None, bool]]:
@@ -58,7 +65,7 @@ def tokens_of(html: str) -> Iterator[tuple[str, str | None, bool]]:
                 pass
         yield kind, None, False
         if name not in _VOID and not m[4].endswith("/"):
-            apart = name in _APART or not _APART_NAMES.isdisjoint(names)
+            apart = name in _APART or name not in _NEVER_APART and _named_apart(m[4])
             open_.append((name, kind, apart or bool(open_) and open_[-1][2]))
 
 
