@@ -137,6 +137,21 @@ def test_token_tree_equals_a_new_count_after_every_edit():
     assert TokenTree("", encode).count == 0
 
 
+def test_added_token_has_its_own_id():
+    encode, rng = encoder(default_vocabulary()), random.Random(6)
+    whole = Tokenizer.from_file(default_vocabulary().replace(".tiktoken", ".json"))
+    ids = lambda text: np.frombuffer(encode.ids(text), "<u4").tolist()
+    assert ids("one <|endoftext|> two") == [505, 220, 50256, 734]
+    parts = ("<|endoftext|>", "<|endoftext|", "<", ">", "|", " ", "  ", "\n", "a", "It's", "12", "é", "中", "\xa0", "<b>")
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=8))
+        assert ids(text) == whole.encode(text, add_special_tokens=False).ids, text
+    tree = TokenTree("some <|endoftext|>words1<|endoftext|> " * 60, encode)
+    for _ in range(600):
+        tree.edit(rng.randrange(len(tree.text) + 5), rng.choice((0, 1, 13)), rng.choice((*parts[:13], "")))
+        assert tree.count == len(encode.ids(tree.text)) // 4
+
+
 def test_fingerprints_tell_edits_from_other_texts():
     import pyarrow as pa
     rng = random.Random(1)

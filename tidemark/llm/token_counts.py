@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidemark.llm.tokens import _OTHER_SPACE, _UNITS, Encoder, default_vocabulary, encoder, units_of
+from tidemark.llm.tokens import _OTHER_SPACE, _UNITS, ADDED, Encoder, default_vocabulary, encoder, units_of
 
 LEAF_UNITS = 32
 
@@ -66,8 +66,8 @@ class TokenTree:
         self.text = self.text[:start] + inserted + self.text[stop:]
         if whole:
             return self._build()
-        # One character more to the left, as a unit's end depends on the character after it.
-        first, begin = self._leaf_at(max(0, start - 2))
+        # More to the left, as a unit's end depends on the character after it, or on an added token there.
+        first, begin = self._leaf_at(max(0, start - 1 - len(ADDED)))
         last, last_begin = self._leaf_at(stop)
         moved, units, at = len(inserted) - (stop - start), [], begin
         end = last_begin + self.chars[last]
