@@ -12,13 +12,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.random import uniform
+from tidemark.functions import dist
 from tidemark.operators.frames import safe_div
 from tidemark.operators.metrics import is_like, is_view
-from tidemark.operators.ranks import exact_quantiles, row_index
+from tidemark.operators.ranks import order_statistics, row_index, value_ranks
+from tidemark.operators.stats import p_value, welch_columns
 
 #: Rows that one task draws from at a time.
 BLOCK_ROWS = 10_000
@@ -151,6 +152,23 @@ def poisson_bootstrap_by_segment(units: DataFrame, dimensions: Sequence[str], co
     return seen.join(drawn, by)
 
 
+def _drawn_from_first(rng: np.random.Generator, first: int, second: int, draws: np.ndarray) -> np.ndarray:
+    """How many of ``draws`` rows, drawn without replacement, come from the first ``first`` of ``first + second`` rows.
+
+    NumPy's hypergeometric draw ends at 1e9 rows.  Beyond, few draws follow
+    the binomial law and many the normal one, both to within 0.1% of their
+    deviation; to draw more than half of the rows is to leave out the others.
+    """
+    total = first + second
+    if total < 1_000_000_000:
+        return rng.hypergeometric(first, second, draws)
+    fewer, share = np.minimum(draws, total - draws), first / total
+    deviation = np.sqrt(fewer * share * (1 - share) * (total - fewer) / (total - 1))
+    drawn = np.where(fewer < 1_000_000, rng.binomial(fewer, share), np.rint(rng.normal(fewer * share, deviation)).astype(np.int64))
+    drawn = np.clip(drawn, np.maximum(fewer - second, 0), np.minimum(fewer, first))
+    return np.where(draws == fewer, drawn, first - drawn)
+
+
 def _share_of_block(block: int, n: int, k: int, replicates: int, seeds: list[int], replace: bool,
                     block_rows: int = BLOCK_ROWS) -> np.ndarray:
     """How many of the k rows that each replicate draws from n rows lie in one block of ``block_rows`` rows.
@@ -163,41 +181,49 @@ def _share_of_block(block: int, n: int, k: int, replicates: int, seeds: list[int
         mid = (low + high) // 2
         left, total = (mid - low) * block_rows, min(high * block_rows, n) - low * block_rows
         rng = np.random.default_rng([*seeds, low, high])
-        first = rng.binomial(share, left / total) if replace else rng.hypergeometric(left, total - left, share)
+        first = rng.binomial(share, left / total) if replace else _drawn_from_first(rng, left, total - left, share)
         share, low, high = (first, low, mid) if block < mid else (share - first, mid, high)
     return share
 
 
-def sampled_moments(units: DataFrame, sizes: DataFrame, replicates: int, seed: int, strata: Sequence[str], id_col: str,
-                    replace: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Count, sum and sum of squares of ``value`` over k random rows of each stratum, for every replicate.
+def sampled_sums(units: DataFrame, sizes: DataFrame, columns: Sequence[str], replicates: int, seed: int, strata: Sequence[str],
+                 id_col: str, replace: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Count and sums of ``columns`` over k random rows of each stratum, for every replicate.
 
-    ``units`` has (strata..., id_col, value), ``sizes`` has (strata..., n, k):
-    the rows of a stratum and how many to draw, with or without replacement.
-    Rows are numbered and cut into blocks; each block draws its share of every
-    replicate and passes on sums only, so no draw is ever shuffled.  NULL
-    values count as drawn and add nothing to the sums.
+    ``units`` has (strata..., id_col, columns...), ``sizes`` has (strata..., n,
+    k): the rows of a stratum and how many to draw, with or without
+    replacement.  Rows are numbered and cut into blocks; each block draws its
+    share of every replicate and passes on sums only, so no draw is ever
+    shuffled.  NULL values count as drawn and add nothing to the sums.
     """
-    strata = list(strata)
+    strata, columns = list(strata), list(columns)
     keys = ", ".join(f"{name} {kind}" for name, kind in units.select(*strata).dtypes)
-    rows = row_index(units.select(*strata, id_col, F.col("value").cast("double").alias("value")), [id_col], strata)
+    rows = row_index(units.select(*strata, id_col, *[F.col(c).cast("double").alias(c) for c in columns]), [id_col], strata)
     rows = rows.join(sizes.select(*strata, F.col("n").alias("_n"), F.col("k").alias("_k")), strata).withColumn(
         "_block", F.floor(F.col("idx") / block_rows))
 
     def draw(key, block):
         *stratum, number = key
-        values = np.nan_to_num(block.sort_values("idx")["value"].to_numpy(float))
+        values = np.nan_to_num(block.sort_values("idx")[columns].to_numpy(float))
         seeds = [seed, zlib.crc32(repr([str(k) for k in stratum]).encode())]
         share = _share_of_block(number, int(block["_n"].iat[0]), int(block["_k"].iat[0]), replicates, seeds, replace, block_rows)
         rng, drawn = np.random.default_rng([*seeds, number]), np.flatnonzero(share)
-        sums = np.zeros((2, len(drawn)))
+        sums = np.zeros((len(columns), len(drawn)))
         for i, size in enumerate(share[drawn]):
-            picked = values[rng.integers(len(values), size=size) if replace else rng.choice(len(values), size, False, shuffle=False)]
-            sums[:, i] = picked.sum(), picked @ picked
-        return pd.DataFrame({"replicate": drawn, **dict(zip(strata, stratum)), "n": share[drawn], "s1": sums[0], "s2": sums[1]})
+            picked = rng.integers(len(values), size=size) if replace else rng.choice(len(values), size, False, shuffle=False)
+            sums[:, i] = values[picked].sum(axis=0)
+        return pd.DataFrame({"replicate": drawn, **dict(zip(strata, stratum)), "n": share[drawn], **dict(zip(columns, sums))})
 
-    return (rows.groupBy(*strata, "_block").applyInPandas(draw, f"replicate long, {keys}, n long, s1 double, s2 double")
-            .groupBy("replicate", *strata).agg(F.sum("n").alias("n"), F.sum("s1").alias("s1"), F.sum("s2").alias("s2")))
+    return (rows.groupBy(*strata, "_block").applyInPandas(draw, f"replicate long, {keys}, n long, " + ", ".join(f"{c} double" for c in columns))
+            .groupBy("replicate", *strata).agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in columns]))
+
+
+def sampled_moments(units: DataFrame, sizes: DataFrame, replicates: int, seed: int, strata: Sequence[str], id_col: str,
+                    replace: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Count, sum ``s1`` and sum of squares ``s2`` of ``value`` over random rows of each stratum; see ``sampled_sums``."""
+    value = F.col("value").cast("double")
+    return sampled_sums(units.select(*strata, id_col, value.alias("s1"), (value * value).alias("s2")), sizes, ["s1", "s2"],
+                        replicates, seed, strata, id_col, replace, block_rows)
 
 
 def bootstrap_mean_diff(df: DataFrame, value: str, arm: str, first, second, replicates: int = 1000,
@@ -216,24 +242,174 @@ def bootstrap_mean_diff(df: DataFrame, value: str, arm: str, first, second, repl
             .groupBy("replicate").agg((mean(second) - mean(first)).alias("diff")))
 
 
+def _quantile_levels(rng: np.random.Generator, n: int, q: float, replicates: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Where the two values that a quantile of n random draws lies between stand in the population, and how far along it lies.
+
+    The k-th smallest of n uniform levels follows a beta law, and the next
+    one is the smallest of those left, so no replicate needs its n draws.
+    """
+    k, along = int((n - 1) * q) + 1, (n - 1) * q % 1
+    low = rng.beta(k, n - k + 1, replicates)
+    return low, low + (1 - low) * rng.beta(1, n - k, replicates) if k < n else low, along
+
+
+def quantile_effects(units: DataFrame, value: str, group: str, control, test, probs: Sequence[float], replicates: int = 2000,
+                     seed: int = 42) -> DataFrame:
+    """Quantiles of two groups, their difference (test minus control) and its 95% bootstrap interval.
+
+    A replicate draws as many rows as a group has, with replacement.  Its
+    quantiles are looked up at random levels in one ranking of the group.
+    A group without values gives NULLs.
+    """
+    sizes = {r[0]: r["n"] for r in units.where(F.col(value).isNotNull() & F.col(group).isin(control, test))
+             .groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()}
+    wanted, along = {}, {}
+    for arm, n in sizes.items():
+        rng, at = np.random.default_rng([seed, zlib.crc32(repr(arm).encode())]), []
+        for q in probs:
+            low, high, along[arm, q] = _quantile_levels(rng, n, q, replicates)
+            first = int((n - 1) * q)
+            at += [[first, min(first + 1, n - 1)], *(np.minimum((x * n).astype(np.int64), n - 1) for x in (low, high))]
+        wanted[arm] = np.concatenate(at)
+    found = order_statistics(units, value, wanted, group) if wanted else {}
+    rows = []
+    for i, q in enumerate(probs):
+        seen, drawn = {}, {}
+        for arm, values in found.items():
+            (a, b), low, high = np.split(values[i * (2 + 2 * replicates):(i + 1) * (2 + 2 * replicates)], [2, 2 + replicates])
+            seen[arm], drawn[arm] = float(a + along[arm, q] * (b - a)), low + along[arm, q] * (high - low)
+        both = control in seen and test in seen
+        interval = np.quantile(drawn[test] - drawn[control], [0.025, 0.975]).tolist() if both else [None, None]
+        rows.append((float(q), seen.get(control), seen.get(test), seen[test] - seen[control] if both else None, *interval))
+    return units.sparkSession.createDataFrame(rows, "q DOUBLE, value_control DOUBLE, value_test DOUBLE, diff DOUBLE, ci_low DOUBLE, ci_high DOUBLE")
+
+
+def differences_at(x: np.ndarray, y: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The values at the given 0-based positions among all differences of an x and a y, in ascending order.
+
+    Pairs are counted, not formed: those up to a difference d are, for each y,
+    the x up to y + d.  Bisection narrows d to the range that holds all
+    positions, and only the differences in there are listed.
+    """
+    (x, wx), (y, wy) = (np.unique(v, return_counts=True) for v in (x, y))
+    upto = np.r_[0, np.cumsum(wx)]
+    pairs = lambda d: int(wy @ upto[x.searchsorted(y + d, "right")])
+
+    def bound(position: int, above: bool) -> float:
+        low, high = x[0] - y[-1] - 1.0, x[-1] - y[0] + 1.0
+        for _ in range(60):
+            middle = (low + high) / 2
+            low, high = (low, middle) if pairs(middle) > position else (middle, high)
+        return high if above else low
+
+    low, high = bound(int(ranks.min()), False), bound(int(ranks.max()), True)
+    first, last = x.searchsorted(y + low, "right"), x.searchsorted(y + high, "right")
+    of_y = np.repeat(np.arange(len(y)), last - first)
+    of_x = np.arange(len(of_y)) - np.repeat(np.cumsum(last - first) - last, last - first)
+    found = x[of_x] - y[of_y]
+    order = np.argsort(found, kind="stable")
+    counted = pairs(low) + np.cumsum((wx[of_x] * wy[of_y])[order])
+    return found[order][np.minimum(counted.searchsorted(ranks, "right"), len(found) - 1)]
+
+
+#: An arm of at most this many values enters a bootstrap of differences whole.
+WHOLE_ARM = 10_000
+
+
 def bootstrap_median_of_differences(df: DataFrame, value: str, arm: str, first, second, replicates: int = 1000,
-                                    seed: int = 42) -> DataFrame:
-    """Bootstrap pairing draws: each replicate draws n = max(n1, n2) values with replacement
-    from each arm, pairs them in draw order and takes the median of first - second.
+                                    seed: int = 42) -> np.ndarray:
+    """Bootstrap of the median paired difference, first minus second: one value per replicate (none if an arm is empty).
+
+    A replicate pairs n = max(n1, n2) random values of each arm.  Such pairs
+    are random members of all pairs, so the median is looked up at a random
+    level among all differences.  A larger arm stands in by 20 sqrt(n) evenly
+    spaced order statistics, whose distance is a tenth of the deviation
+    between replicates at most.
     """
-    spark = df.sparkSession
-    rows = df.where(F.col(arm).isin(first, second) & F.col(value).isNotNull()).select(
-        F.col(arm).cast("string").alias("arm"), F.col(value).cast("double").alias("value"), "_id")
-    indexed = row_index(rows, ["_id"], ["arm"])
-    sizes = {r["arm"]: r["n"] for r in indexed.groupBy("arm").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n = max(sizes.values())
-    base = spark.range(replicates * n).select((F.col("id") / n).cast("long").alias("replicate"), F.col("id").alias("draw"))
-    for tag, a in (("x", first), ("y", second)):
-        size = sizes[str(a)]
-        u = uniform(seed, F.lit(str(a)), F.col("draw"))
-        base = base.withColumn(f"idx_{tag}", F.least((u * size).cast("long"), F.lit(size - 1)))
-        side = indexed.where(F.col("arm") == F.lit(str(a))).select(F.col("idx").alias(f"idx_{tag}"),
-                                                                     F.col("value").alias(f"v_{tag}"))
-        base = base.join(side, f"idx_{tag}", "inner")
-    diffs = base.select("replicate", (F.col("v_x") - F.col("v_y")).alias("d"))
-    return exact_quantiles(diffs, "d", {"stat": 0.5}, ["replicate"])
+    rows = df.where(F.col(arm).isin(first, second) & F.col(value).isNotNull())
+    sizes = {r[0]: r["n"] for r in rows.groupBy(arm).agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(sizes) < 2:
+        return np.zeros(0)
+    points = {a: n if n <= WHOLE_ARM else max(WHOLE_ARM, int(20 * n**0.5)) for a, n in sizes.items()}
+    values = order_statistics(rows, value, {a: ((np.arange(k) + 0.5) * sizes[a] / k).astype(np.int64) for a, k in points.items()}, arm)
+    pairs = points[first] * points[second]
+    low, high, along = _quantile_levels(np.random.default_rng(seed), max(sizes.values()), 0.5, replicates)
+    a, b = np.split(differences_at(values[first], values[second], np.minimum((np.r_[low, high] * pairs).astype(np.int64), pairs - 1)), 2)
+    return a + along * (b - a)
+
+
+def _exceedances(values: DataFrame, lifts: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    """What the Mann-Whitney U of a random lifted half needs, from one ranking of original and lifted values.
+
+    ``values`` has (metric, value, n), the units with each value.  Returns
+    (metric, lift, value, n, wins, losses): how many other units such a unit
+    exceeds once lifted, and how many lifted ones exceed it (ties count half);
+    and (metric, lift, tie_sum), the tie term to expect.
+    """
+    up = value_ranks(values, "value", ["metric"]).withColumnRenamed("avg_rank", "own").withColumn(
+        "lift", F.explode(F.array(*[F.lit(l) for l in lifts]))).withColumn("lifted", F.col("value") * (1 + F.col("lift") / 100))
+    zero = F.lit(0).cast("long")
+    points = (up.select("metric", "lift", F.col("value").alias("v"), F.col("n").alias("plain"), zero.alias("up"))
+              .union(up.select("metric", "lift", "lifted", zero, "n"))
+              .groupBy("metric", "lift", "v").agg(F.sum("plain").alias("plain"), F.sum("up").alias("up"), (F.sum("plain") + F.sum("up")).alias("n")))
+    ranked = value_ranks(points, "v", ["metric", "lift"])
+    # A value that lifting leaves as it is has all its units in the pooled sample; of others, each is there with even odds.
+    n, all_there = F.col("n").cast("double"), (F.col("lift") == 0) | (F.col("v") == 0)
+    t = F.col("plain").cast("double")
+    ties = ranked.groupBy("metric", "lift").agg(F.sum(F.when(all_there, t * t * t - t).otherwise(
+        n * (n - 1) * (n - 2) / 8 + n * (n - 1) * 3 / 4)).alias("tie_sum"))
+    rank_of = lambda v, name: ranked.select("metric", "lift", F.col("v").alias(v), F.col("avg_rank").alias(name))
+    itself = F.when(F.col("lifted") > F.col("value"), 1.0).when(F.col("lifted") == F.col("value"), 0.5).otherwise(0.0)
+    units = F.sum("n").over(Window.partitionBy("metric", "lift"))
+    joined = up.join(rank_of("value", "r"), ["metric", "lift", "value"]).join(rank_of("lifted", "r_up"), ["metric", "lift", "lifted"])
+    return joined.select("metric", "lift", "value", "n", (F.col("r_up") - F.col("own") - itself).alias("wins"),
+                         (units - (F.col("r") - F.col("own")) - itself).alias("losses")), ties
+
+
+def detection_rates(units: DataFrame, lifts: Sequence[int] = (0, 5, 10, 20), replicates: int = 1000, alpha: float = 0.05,
+                    seed: int = 42) -> DataFrame:
+    """How often Welch and Mann-Whitney tests tell a random half of the units, lifted by some per cent, from the other half.
+
+    ``units`` has (metric, id, value); returns (metric, test, lift_pct, users,
+    detected).  A split passes on a few sums over its lifted half: of the
+    values, their squares, and each unit's part in U.  With s the share of
+    lifted units, that part is (1 - s) times the units it exceeds when
+    lifted, less s times the lifted ones that exceed it.  U is then exact
+    without a lift; with one it lacks a term of relative order 1 / sqrt(n).
+    """
+    units = units.where("value is not null").withColumn("value", F.col("value").cast("double"))
+    values = units.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("n"))
+    scores, ties = _exceedances(values, lifts)
+    sizes = values.groupBy("metric").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("value")).alias("total"),
+                                         F.sum(F.col("n") * F.col("value") * F.col("value")).alias("squares"))
+    sizes = sizes.withColumn("k", F.floor(F.col("n") / 2)).persist()
+    share = F.col("k") / F.col("size")
+    scores = (scores.join(sizes.select("metric", "k", F.col("n").alias("size")), "metric")
+              .withColumn("part", (1 - share) * F.col("wins") - share * F.col("losses")).persist())
+    expected = scores.groupBy("metric", "lift").agg(
+        F.first(share).alias("share"), F.sum(F.col("n") * F.col("wins")).alias("pairs"), F.sum(F.col("n") * F.col("part")).alias("parts"))
+    parts = [f"u{l}" for l in lifts]
+    wide = scores.groupBy("metric", "value").agg(*[F.max(F.when(F.col("lift") == l, F.col("part"))).alias(c) for l, c in zip(lifts, parts)])
+    rows = units.join(wide, ["metric", "value"]).withColumn("square", F.col("value") * F.col("value"))
+    drawn = sampled_sums(rows, sizes, ["value", "square", *parts], replicates, seed, ["metric"], "id")
+
+    n, m = F.col("size").cast("double"), F.col("n").cast("double")
+    each = F.explode(F.array(*[F.struct(F.lit(l).alias("lift"), F.col(c).alias("u")) for l, c in zip(lifts, parts)]))
+    split = (drawn.select("metric", "replicate", "n", "value", "square", each.alias("s")).select("metric", "replicate", "n", "value", "square", "s.*")
+             .join(sizes.select("metric", F.col("n").alias("size"), "total", "squares"), "metric")
+             .join(expected, ["metric", "lift"]).join(ties, ["metric", "lift"]))
+    factor, rest, others = 1 + F.col("lift") / 100, F.col("total") - F.col("value"), n - m
+    variance = lambda sum_, squares, count: F.when(count > 1, (squares - sum_ * sum_ / count) / (count - 1))
+    tested = split.select(
+        "metric", "lift", "size", "n", others.alias("n2"), "u", "share", "pairs", "parts", "tie_sum", m.alias("n1"),
+        (factor * F.col("value") / m).alias("mean1"), F.try_divide(rest, others).alias("mean2"),
+        (factor * factor * variance(F.col("value"), F.col("square"), m)).alias("var1"),
+        variance(rest, F.col("squares") - F.col("square"), others).alias("var2"))
+    s = F.col("share")
+    u = s * (1 - s) * F.col("pairs") * n / (n - 1) + F.col("u") - s * F.col("parts")
+    sigma = F.sqrt(F.col("n1") * F.col("n2") / 12 * (n + 1 - F.col("tie_sum") / (n * (n - 1))))
+    z = F.when(sigma > 0, (F.abs(u - F.col("n1") * F.col("n2") / 2) - 0.5) / sigma)
+    tested = tested.select("metric", "lift", "size", *welch_columns(), F.least(F.lit(1.0), 2 * dist.norm_sf(z)).alias("mann_whitney"))
+    tested = tested.withColumn("welch", p_value()).unpivot(["metric", "lift", "size"], ["welch", "mann_whitney"], "test", "p")
+    found = F.avg(F.coalesce((F.col("p") <= alpha).cast("double"), F.lit(0.0)))
+    return tested.groupBy("metric", "test", F.col("lift").alias("lift_pct")).agg(F.first("size").alias("users"), found.alias("detected"))

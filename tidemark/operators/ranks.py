@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +75,32 @@ def row_index(df: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> Da
     return ranked.withColumn("idx", (F.col("avg_rank") - 1).cast("long")).drop("n", "avg_rank")
 
 
+def order_statistics(df: DataFrame, value: str, wanted: dict[object, np.ndarray], by: str) -> dict[object, np.ndarray]:
+    """For each group of ``by``, the values at the given 0-based positions of its ascending order.
+
+    One ranking of the distinct values serves all positions; only the wanted
+    values reach the Spark driver.  Repeated positions are fine.
+    """
+    counts = (df.where(F.col(value).isNotNull() & F.col(by).isin(*wanted)).groupBy(F.col(by).alias("_by"), F.col(value).cast("double").alias("_v"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    ranked = value_ranks(counts, "_v", ["_by"]).withColumn("first", F.col("avg_rank") - (F.col("n") + 1) / 2.0)
+    groups = list(wanted)
+    positions = {key: np.unique(at) for key, at in wanted.items()}
+
+    def pick(batches):
+        for rows in batches:
+            for key, part in rows.groupby("_by"):
+                low = positions[key].searchsorted(part["first"].to_numpy())
+                times = positions[key].searchsorted((part["first"] + part["n"]).to_numpy()) - low
+                at = np.concatenate([np.arange(a, a + k) for a, k in zip(low, times)])
+                yield pd.DataFrame({"key": groups.index(key), "at": at, "value": np.repeat(part["_v"].to_numpy(), times)})
+
+    found = {key: np.full(len(at), np.nan) for key, at in positions.items()}
+    for key, at, v in ranked.select("_by", "_v", "n", "first").mapInPandas(pick, "key int, at int, value double").collect():
+        found[groups[key]][at] = v
+    return {key: found[key][positions[key].searchsorted(at)] for key, at in wanted.items()}
+
+
 def _covers(pos):
     """The value whose rank span [_start, _end] (0-based) holds position ``pos``."""
     return (F.col("_start") <= pos) & (pos <= F.col("_end"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -394,16 +396,29 @@ def revenue_test_readout(spark: SparkSession, data_dir: str, replicates: int = 1
 
 def bootstrap_median_diff(spark: SparkSession, data_dir: str, replicates: int = 1000, seed: int = SEED) -> DataFrame:
     """Bootstrap of the median paired difference of payer revenue, arm b minus arm a."""
-    payers = load(spark, data_dir, "revenue_test").where(F.col("revenue") > 0).withColumn("_id", F.col("user_id"))
+    payers = load(spark, data_dir, "revenue_test").where(F.col("revenue") > 0)
     sizes = {r["testgroup"]: r["n"] for r in payers.groupBy("testgroup").agg(F.count(F.lit(1)).alias("n")).collect()}
     medians = {r["testgroup"]: r["m"] for r in exact_quantiles(payers, "revenue", {"m": 0.5}, ["testgroup"]).collect()}
     observed = None if medians.get("b") is None or medians.get("a") is None else medians["b"] - medians["a"]
-    obs = {"n_b": sizes.get("b", 0), "n_a": sizes.get("a", 0), "observed": observed}
-    reps = X.bootstrap_median_of_differences(payers, "revenue", "testgroup", "b", "a", replicates, seed)
-    s = reps.agg(F.avg("stat").alias("m"), F.percentile("stat", 0.025).alias("lo"),
-                 F.percentile("stat", 0.975).alias("hi"), F.stddev_pop("stat").alias("sd"))
-    s = s.withColumn("p", F.when(F.col("sd") > 0, 2.0 * dist.norm_cdf(-F.abs(F.col("m")) / F.col("sd")))
-                     .otherwise(F.lit(None).cast("double"))).first()
+    drawn = X.bootstrap_median_of_differences(payers, "revenue", "testgroup", "b", "a", replicates, seed)
+    mean, low, high, deviation = (drawn.mean(), *np.quantile(drawn, [0.025, 0.975]), drawn.std()) if len(drawn) else [None] * 4
+    numbers = [None if v is None else float(v) for v in (mean, low, high, math.erfc(abs(mean) / deviation / math.sqrt(2)) if deviation else None)]
     return spark.createDataFrame(
-        [(obs["n_b"], obs["n_a"], obs["observed"], s["m"], s["lo"], s["hi"], s["p"])],
+        [(sizes.get("b", 0), sizes.get("a", 0), observed, *numbers)],
         "n_b BIGINT, n_a BIGINT, observed DOUBLE, boot_mean DOUBLE, ci_low DOUBLE, ci_high DOUBLE, p_value DOUBLE")
+
+
+def ctr_quantile_effects(spark: SparkSession, data_dir: str, control: int = 1, test: int = 2,
+                         percentiles=(10, 25, 50, 75, 90)) -> DataFrame:
+    """Where in the per-user CTR distribution the test group gains or loses: quantile differences with bootstrap intervals."""
+    viewers = units(spark, data_dir).where("views > 0").withColumn("ctr", F.col("likes") / F.col("views"))
+    effects = X.quantile_effects(viewers, "ctr", "exp_group", control, test, [p / 100 for p in percentiles], seed=SEED)
+    return effects.select(F.round(100 * F.col("q")).cast("int").alias("percentile"), *effects.columns[1:])
+
+
+def experiment_power(spark: SparkSession, data_dir: str, group: int = 0, lifts=(0, 5, 10, 20)) -> DataFrame:
+    """How often each test detects a lift planted in half of one group's users, per feed metric; lift 0 is the A/A check."""
+    users = units(spark, data_dir).where(F.col("exp_group") == group).select(
+        F.col("user_id").alias("id"), F.col("likes").cast("double").alias("likes"), F.col("views").cast("double").alias("views"),
+        F.expr("try_divide(likes, views)").alias("ctr"))
+    return X.detection_rates(users.unpivot(["id"], ["likes", "views", "ctr"], "metric", "value"), lifts, seed=SEED)
