@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import bucket_start, hour_minute, utc_date, week_start
@@ -198,14 +198,15 @@ def interval_metrics(feed: DataFrame, minutes: int = 15, fill: bool = True) -> D
 
 
 def iqr_anomalies(series: DataFrame, order_col: str, value_col: str, by: Sequence[str] = (),
-                  a: float = 4.0, n: int = 5) -> DataFrame:
+                  a: float | Column = 4.0, n: int = 5, centred: bool = False) -> DataFrame:
     """Interquartile-range alert rule over an ordered series.
 
     Bounds come from q25/q75 (linear interpolation) of the ``n`` preceding
     points: ``q75 + a*IQR`` and ``q25 - a*IQR``, undefined until ``n`` points
     precede.  Each bound is then averaged over the current and ``n // 2``
-    preceding points (ignoring undefined ones); a value strictly outside
-    alerts.  Adds lower, upper, deviation (``|1 - x/x_prev|``) and is_alert.
+    preceding points (ignoring undefined ones), with ``centred`` over the
+    ``n // 2`` following ones as well, which suits a look back but no live
+    alert; a value strictly outside alerts.  Adds lower, upper, deviation (``|1 - x/x_prev|``) and is_alert.
     """
     by = list(by)
     order = Window.partitionBy(*by).orderBy(order_col)
@@ -218,7 +219,7 @@ def iqr_anomalies(series: DataFrame, order_col: str, value_col: str, by: Sequenc
     iqr = F.col("_q75") - F.col("_q25")
     scored = (scored.withColumn("_up", F.when(full, F.col("_q75") + a * iqr))
                     .withColumn("_lo", F.when(full, F.col("_q25") - a * iqr)))
-    smooth = order.rowsBetween(-(n // 2), 0)
+    smooth = order.rowsBetween(-(n // 2), n // 2 if centred else 0)
     prev = F.lag(v, 1).over(order)
     scored = (scored.withColumn("upper", F.avg("_up").over(smooth))
                     .withColumn("lower", F.avg("_lo").over(smooth))
