@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm import decontamination, fingerprints, license_notices, packing, page_text, repeated_passages, sharding, similarity_join, tables, toxicity
@@ -69,6 +70,21 @@ def test_near_duplicates_equal_all_pairs(docs, monkeypatch, task_nodes):
     assert got == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, smallest_reachable(sets)))}
 
 
+def test_template_pages_do_not_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "TASK_NODES", 40)
+    rng = random.Random(9)
+    template = " ".join(f"menu{i}" for i in range(120))
+    texts = [f"{template} " + " ".join(f"own{k}x{i}" for i in range(100)) for k in range(300)]
+    texts += [t + " more words at the end" for t in texts[::10]]
+    texts += [f"{template} " + " ".join(f"same{i}" if i != k else "other" for i in range(20)) + f" own{k}" for k in range(150)]
+    rng.shuffle(texts)
+    dealt, groups = similarity_join._links, []
+    monkeypatch.setattr(similarity_join, "_links", lambda sets, key: groups.append(sets.groupBy(key).count().agg(F.max("count")).first()[0]) or dealt(sets, key))
+    got = {r["doc_id"]: r["component_id"] for r in similarity_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == dict(enumerate(smallest_reachable([shingles(t) for t in texts])))
+    assert max(n or 0 for n in groups) <= 120  # a part and a block of 40 each, dealt at random
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = similarity_join.without_near_duplicates(docs.union(docs))
     assert kept.columns == docs.columns
@@ -109,6 +125,21 @@ def test_benchmark_items_are_found_by_containment(spark, docs):
     assert decontamination.without_benchmark_items(docs, frame).count() == len(texts) - len({i for i, _ in want})
 
 
+def test_contaminated_texts_go_whatever_their_id(spark):
+    item = " ".join(f"q{i}" for i in range(20))
+    rows = [(1, f"see {item} there"), (1, "clean text of the same id"), (None, item), (None, "clean"), (2, None)]
+    kept = decontamination.without_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert sorted(str(r["text"]) for r in kept.collect()) == ["None", "clean", "clean text of the same id"]
+
+
+def test_many_copies_of_one_row_and_other_columns(spark):
+    text = " ".join(f"w{i}" for i in range(200))
+    rows = [(1, text, "a")] * 10_000 + [(2, "short one", "b")]
+    cut = repeated_passages.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, kept_text string"))
+    assert cut.columns == ["doc_id", "text", "kept_text"]
+    assert Counter(map(tuple, cut.collect())) == {(1, "", "a"): 10_000, (2, "short one", "b"): 1}
+
+
 def test_packing_is_whole_and_nearly_full(docs):
     rows = packing.packed_documents(docs).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -121,7 +152,7 @@ def test_packing_is_whole_and_nearly_full(docs):
 
 def test_shards_are_even_and_keep_copies_together(docs):
     rows = sharding.sharded(docs.union(docs), 4).toPandas()
-    assert rows.groupby("text", dropna=False)["shard"].nunique().max() == 1
+    assert rows.assign(text=rows["text"].fillna("")).groupby("text")["shard"].nunique().max() == 1
     assert all(sorted(s) == list(range(len(s))) for _, s in rows.groupby("shard")["slot"])
     assert set(sharding.contiguous_shards([5, 1, 1, 1, 5, 2], 3)) == {0, 1, 2}
     sizes, cut = [3, 9, 2, 7, 7, 1, 4], sharding.contiguous_shards([3, 9, 2, 7, 7, 1, 4], 3)

@@ -79,8 +79,10 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -
 
 
 def without_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows with a null doc_id stay."""
-    return docs.join(contained_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text holds a benchmark item, whatever their doc_id; all columns stay as they are."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = contained_items(texts, items).select(F.col("doc_id").alias("_text")).distinct()
+    return docs.withColumn("_text", F.xxhash64("text")).join(found, "_text", "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

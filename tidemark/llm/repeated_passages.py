@@ -120,7 +120,7 @@ def _candidate_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def _recurring(seen: DataFrame) -> DataFrame:
     """``key, places``: for each document the positions whose hash occurs twice or more in the corpus."""
     return (seen.withColumn("n", F.sum("weight").over(Window.partitionBy("home"))).where("n > 1 and at >= 0")
-            .groupBy("key").agg(F.collect_list("at").alias("places")))
+            .groupBy("key").agg(F.collect_set("at").alias("places")))
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,12 +161,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``, and ``n_chars`` counted anew; other texts stay as they are."""
-    cut = repeated_passages(docs).where("n_removed > 0").select(F.col("key").alias("_key"), "kept_text")
-    text = F.coalesce("kept_text", "text")
+    """``docs`` with repeated passages cut out of ``text``; other texts stay as they are.
+
+    If the table has ``n_chars``, it is counted anew where a text changes.
+    """
+    cut = repeated_passages(docs).where("n_removed > 0").select(F.col("key").alias("_key"), F.col("kept_text").alias("_kept_text"))
+    changed = {"text": F.coalesce("_kept_text", "text"),
+               "n_chars": F.coalesce(F.length("_kept_text").cast("long"), "n_chars")}
     return (docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(cut, "_key", "left")
-            .withColumn("n_chars", F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length(text).cast("long")))
-            .withColumn("text", text).select(docs.columns))
+            .select([changed[c].alias(c) if c in changed else c for c in docs.columns]))
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

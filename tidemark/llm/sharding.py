@@ -50,13 +50,13 @@ def contiguous_shards(sizes: list[int], shards: int) -> list[int]:
 def sharded(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``docs`` with ``size, shard, slot``: shards 0 to ``shards - 1`` of nearly equal bytes.
 
-    ``size`` is the text's UTF-8 bytes plus one (null: one).  Equal texts
+    ``size`` is the text's UTF-8 bytes plus one.  A null text is an empty one.  Equal texts
     share a shard; ``slot`` counts a shard's rows from 0 without gaps.  A
     text whose copies exceed an equal share makes its shard larger, and the
     others share the rest.
     """
     sized = (docs.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1)
-             .withColumn("_group", F.pmod(F.xxhash64("text"), F.lit(GROUPS)).cast("int")))
+             .withColumn("_group", F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(GROUPS)).cast("int")))
     sizes = dict(sized.groupBy("_group").agg(F.sum("size")).collect())
     shard_of = contiguous_shards([sizes.get(g, 0) for g in range(GROUPS)], shards)
     shard = F.when(F.col("_group") < 0, None)
@@ -67,11 +67,6 @@ def sharded(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     return numbered(sized.withColumn("shard", shard.cast("int")).drop("_group"), "shard", F.col("doc_id"), "slot")
 
 
-def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
-    """Write ``docs`` as Parquet with one folder for each shard."""
-    sharded(docs, shards).write.partitionBy("shard").parquet(path)
-
-
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each row of the whole ``documents`` table goes among 16 shards of nearly equal bytes."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))

@@ -150,34 +150,62 @@ def _links(sets: DataFrame, key: str) -> DataFrame:
     return sets.groupBy(key).applyInPandas(_search_group, "a long, b long")
 
 
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each node."""
+    for batch in batches:
+        sets = [np.frombuffer(s, np.int64) for s in batch["shingles"].to_pylist()]
+        if sets:
+            of = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
+            yield pa.record_batch({"family": batch["family"].take(of), "node": batch["node"].take(of), "shingle": pa.array(np.concatenate(sets))})
+
+
+def _able(sets: DataFrame) -> DataFrame:
+    """``sets`` without the nodes that can have no link in their family: too many of their shingles are theirs alone.
+
+    Texts that share a template and differ in the rest are such nodes, however
+    many there are.
+    """
+    own = (sets.mapInArrow(_occurrences, "family long, node long, shingle long").groupBy("family", "shingle")
+           .agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own")))
+    size = F.length("shingles") / 8
+    return sets.join(own, "node", "left").where(100 * (size - F.coalesce("own", F.lit(0))) >= PERCENT * size).select(sets.columns)
+
+
+def _load() -> Column:
+    """How many tasks a group of sets needs, by number and by length."""
+    return F.greatest(F.count(F.lit(1)) / TASK_NODES, F.sum(F.length("shingles")) / (8 * TASK_SHINGLES))
+
+
 def _links_of_families(sets: DataFrame) -> DataFrame:
     """Links that connect all alike nodes of each family.
 
-    Small families share a task.  A family too large for one is dealt into
-    parts twice, at random, which joins nearly all that belongs together;
-    what then lies outside the family's largest component is searched for in
-    every part, so that no link is lost.
+    Small families share a task.  A family too large for one first loses the
+    nodes that can have no link.  What is left is dealt into parts twice, at
+    random, which joins nearly all that belongs together; what then lies
+    outside the family's largest component is cut into blocks, and each block
+    is searched with each part, so that no link is lost and no task gets more
+    than one part and one block.
     """
-    load = F.greatest(F.ceil(F.count(F.lit(1)) / TASK_NODES), F.ceil(F.sum(F.length("shingles")) / (8 * TASK_SHINGLES)))
-    sizes = settled(sets.groupBy("family").agg(load.cast("int").alias("parts"), F.count(F.lit(1)).alias("n")))
-    tasks = max(1, math.ceil((sizes.where("parts = 1").agg(F.sum("n")).first()[0] or 0) / TASK_NODES))
-    dealt = sets.join(sizes.drop("n"), "family")
-    single = (dealt.where("parts = 1").withColumn("label", F.col("node"))
-              .withColumn("task", F.pmod(F.xxhash64("family"), F.lit(tasks))))
-    links = _links(single, "task")
-    large = dealt.where("parts > 1")
-    if large.isEmpty():
+    sizes = settled(sets.groupBy("family").agg(_load().alias("load")))
+    share = lambda loads: max(1, math.ceil(loads.agg(F.sum("load")).first()[0] or 0))
+    dealt = sets.join(sizes, "family")
+    tasks = share(sizes.where("load <= 1"))
+    links = _links(dealt.where("load <= 1").withColumn("label", F.col("node")).withColumn("task", F.pmod(F.xxhash64("family"), F.lit(tasks))), "task")
+    if sizes.where("load > 1").isEmpty():
         return links
-    part = lambda seed: F.xxhash64("family", F.pmod(F.xxhash64("node", F.lit(seed)), F.col("parts")))
-    joined = settled(_links(large.withColumn("label", F.col("node")).withColumn("task", part(1)), "task").union(
-        _links(large.withColumn("label", F.col("node")).withColumn("task", part(2)), "task")))
-    known = components(joined)
-    labelled = (large.join(known, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root"))
+    large = settled(_able(dealt.where("load > 1").drop("load")))
+    large = large.join(large.groupBy("family").agg(F.ceil(_load()).cast("int").alias("parts")), "family")
+    part = lambda seed: F.pmod(F.xxhash64("node", F.lit(seed)), F.col("parts")).cast("int")
+    joined = settled(_links(large.withColumn("label", F.col("node")).withColumn("task", F.xxhash64("family", part(1))), "task").union(
+        _links(large.withColumn("label", F.col("node")).withColumn("task", F.xxhash64("family", part(2))), "task")))
+    labelled = large.join(components(joined), "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root").where("parts > 1")
     most = labelled.groupBy("family", "label").count().groupBy("family").agg(F.max_by("label", "count").alias("main"))
-    rest = (labelled.join(most, "family").where("label <> main").drop("main")
+    rest = labelled.join(most, "family").where("label <> main").drop("main")
+    blocks = rest.groupBy("family").agg(F.ceil(_load()).cast("int").alias("blocks"))
+    rest = (rest.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("node", F.lit(3)), F.col("blocks")).cast("int"))
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    everywhere = labelled.withColumn("part", F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts")).cast("int"))
-    final = everywhere.unionByName(rest).withColumn("task", F.xxhash64("family", "part"))
+    everywhere = labelled.join(blocks, "family").withColumn("part", part(1)).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    final = everywhere.unionByName(rest).withColumn("task", F.xxhash64("family", "part", "block"))
     return links.union(joined).union(_links(final, "task"))
 
 

@@ -172,8 +172,12 @@ def fitted(docs: DataFrame, labels: DataFrame) -> Model:
     return Model(weights | {candidates[i]: float(w) for i, w in zip(picked, learnt)}, bias)
 
 
-def scored(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``score``, from 0 to 1, of each whole ``text``; null and blank texts get the score of a text without patterns."""
+def scored(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
+    """``docs`` with the column ``name``: a score from 0 to 1 of each whole ``text``.
+
+    Null and blank texts get the score of a text without patterns.  A column
+    of that name is replaced.
+    """
     heads = frozenset(p[:PATTERN_LETTERS[0]] for p in model.weights)
 
     @F.pandas_udf("double")
@@ -184,7 +188,7 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
             out.append(model.bias + sum(map(model.weights.get, hit)))
         return type(texts)(1 / (1 + np.exp(-np.clip(out, -30, 30))), dtype="float64")
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(name, score("text"))
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
