@@ -19,7 +19,7 @@ from tidemark.session import checkpoint_root
 def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, learnt from ``labels``, does not reject."""
     model = fitted(docs, read(spark, data_dir, "labels").where(~held_out()))
-    return scored(docs, model).where(F.col("score") < REJECTED_FROM).drop("score")
+    return scored(docs, model, "_toxicity").where(F.col("_toxicity") < REJECTED_FROM).drop("_toxicity")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
