@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.metrics import iqr_anomalies, is_like, is_view
-from tidemark.sources.sinks import overwrite_partitions, recorded
+from tidemark.sources.sinks import overwrite_partitions, recorded, write_table
 
 
 def closed_buckets(feed_stream: DataFrame, minutes: int = 15, lateness: str = "1 day") -> DataFrame:
@@ -63,20 +63,27 @@ def run_stream_alerts(spark: SparkSession, feed_stream: DataFrame, store: str, a
 
     Both writes replace the partition of their batch id, so a micro-batch
     replayed after a failure rewrites the same rows instead of adding them.
+    Scoring needs the latest ``n + n // 2`` buckets only.  Each batch leaves
+    them for the next one in one of two places taken in turn, so that a
+    replay still finds what came before, and the cost of a batch does not
+    grow with the stored buckets.
     """
+    schema = "bucket_start TIMESTAMP, users BIGINT, views BIGINT, likes BIGINT"
+    place = lambda batch_id: f"{store}-latest-{batch_id % 2}"
+
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.persist()
-        if fresh.isEmpty():
-            fresh.unpersist()
-            return
-        overwrite_partitions(fresh.withColumn("batch_id", F.lit(batch_id)), store, "batch_id")
-        stored = spark.read.parquet(store).where(F.col("batch_id") < batch_id)
-        found = score_new_buckets(stored, fresh, a=a, n=n)
-        text = F.format_string("Metric %s at %s: %.2f outside [%.2f, %.2f]", F.col("metric"),
-                               F.date_format("bucket_start", "yyyy-MM-dd HH:mm"), F.col("value"),
-                               F.col("lower"), F.col("upper"))
-        overwrite_partitions(found.withColumn("message", text).withColumn("batch_id", F.lit(batch_id)),
-                             alerts, "batch_id")
+        before = recorded(spark, place(batch_id - 1), schema)
+        latest = before.unionByName(fresh).orderBy(F.desc("bucket_start")).limit(n + n // 2)
+        write_table(latest.coalesce(1), place(batch_id))
+        if not fresh.isEmpty():
+            overwrite_partitions(fresh.withColumn("batch_id", F.lit(batch_id)), store, "batch_id")
+            found = score_new_buckets(before, fresh, a=a, n=n)
+            text = F.format_string("Metric %s at %s: %.2f outside [%.2f, %.2f]", F.col("metric"),
+                                   F.date_format("bucket_start", "yyyy-MM-dd HH:mm"), F.col("value"),
+                                   F.col("lower"), F.col("upper"))
+            overwrite_partitions(found.withColumn("message", text).withColumn("batch_id", F.lit(batch_id)),
+                                 alerts, "batch_id")
         fresh.unpersist()
 
     query = (closed_buckets(feed_stream, minutes, lateness).writeStream.foreachBatch(process)
