@@ -22,25 +22,6 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(parts, *[F.col(k) for k in keys]) if keys else df.repartition(parts)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows identical in every column count once (re-deliveries of the same event)."""
-    return df.dropDuplicates()
-
-
-def mode_of(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:
-    """Most frequent non-NULL ``value`` per key; ties go to the smallest value.
-
-    Two aggregations: count per (key, value), then the minimum of
-    (-count, value) per key.  Both combine map-side, so a key with a third of
-    all rows costs one row per distinct value after the partial aggregate.
-    """
-    keys = list(keys)
-    counts = (df.where(F.col(value).isNotNull())
-                .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
-    best = F.min(F.struct((-F.col("_n")).alias("_neg_n"), F.col(value).alias("_v")))
-    return counts.groupBy(*keys).agg(best.getField("_v").alias(alias or value))
-
-
 def sample_n(df: DataFrame, n: int, by: Sequence[str], id_cols: Sequence[str], seed: int) -> DataFrame:
     """Exactly ``min(n, group size)`` rows per group, drawn without replacement.
 
@@ -57,15 +38,6 @@ def sample_n(df: DataFrame, n: int, by: Sequence[str], id_cols: Sequence[str], s
               .drop("_u", "_rn"))
 
 
-def frequencies(df: DataFrame, col: str, by: Sequence[str] = (), normalize: bool = False) -> DataFrame:
-    """Counts (or shares within ``by``) of each non-NULL value, most frequent first."""
-    counts = df.where(F.col(col).isNotNull()).groupBy(*by, col).count()
-    if normalize:
-        total = F.sum("count").over(Window.partitionBy(*by)) if by else F.sum("count").over(Window.partitionBy(F.lit(0)))
-        counts = counts.withColumn("share", F.col("count") / total)
-    return counts.orderBy(*by, F.desc("count"), F.asc(col))
-
-
 def safe_div(num: Column, den: Column) -> Column:
     """Ratio that is NULL (not an error or infinity) when the denominator is zero or NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))

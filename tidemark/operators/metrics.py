@@ -2,7 +2,7 @@
 
 Inputs are the raw logs (``feed_actions``: one row per view or like;
 ``message_actions``: one row per message).  Callers pass logs that are
-already free of re-delivered duplicates (see ``frames.distinct_rows``).
+already free of re-delivered duplicates.
 """
 
 from __future__ import annotations
