@@ -203,6 +203,13 @@ def test_toxic_patterns_are_learnt_from_labels(spark):
     assert all((scores[i] >= toxicity.REJECTED_FROM) == t for i, _, t in rows) and scores[900] == scores[901] < 0.5
 
 
+def test_patterns_ignore_punctuation_and_know_how_dense_a_beginning_is():
+    assert {"idiot", "worthless"} <= toxicity.patterns_of('"Idiot", they said: worthless!')
+    marked = lambda others: toxicity.patterns_of("zorkly " + " ".join(f"w{i}" for i in range(others)))
+    assert {"zork/64", "zork/128"} <= marked(63) and "zork/64" not in marked(64) >= {"zork", "zork/128"} and "zork/128" not in marked(128)
+    assert toxicity.patterns_of(None) == toxicity.patterns_of(" ?! ") == set()
+
+
 def test_page_text_leaves_out_what_is_not_the_article():
     page = ('<html><head><title>T</title><script>if (a<b) "</p>"</script></head><body><nav><a href="/">Home</a></nav><article><h1>Caf&eacute; &amp; bar</h1>'
             '<p>First <b>bold</b>\n text.<p>Second one here.</p><div class="ad">Buy now</div><section id="comments"><p>Me too</p></section></article><footer>Us</footer></body></html>')

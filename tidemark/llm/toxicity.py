@@ -10,6 +10,7 @@ every whole text of the corpus.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -26,8 +27,12 @@ LEXICON = ("asshole", "bastard", "clown", "creep", "disgusting", "dumb", "fool",
            "loser", "moron", "pathetic", "scum", "stupid", "trash", "ugly", "vermin", "worthless")
 #: Lengths of word beginnings that can become voters.
 PATTERN_LETTERS = range(4, 8)
-#: The model is fitted on at most so many labelled rows, drawn by a hash of their id, and this many candidate patterns.
-MAX_LABELLED, MAX_CANDIDATES, MAX_VOTERS = 20_000, 4_000, 200
+#: One word in so many with the same beginning makes a voter of its own.
+ONE_WORD_IN = (64, 128)
+#: The model is fitted on at most so many labelled rows, drawn by a hash of their id.
+MAX_LABELLED = 20_000
+#: A voter has to be worth so many toxic rows that no other voter covers.
+LEAST_GAIN = 2.0
 REJECTED_FROM = 0.7
 
 
@@ -37,58 +42,72 @@ class Model(NamedTuple):
 
 
 def patterns_of(text: str | None, heads: frozenset[str] | None = None) -> set[str]:
-    """The beginnings of the text's words, in lower case.
+    """The beginnings of the text's distinct words, in lower case and without punctuation.
 
     ``trea`` stands for a word that begins so, ``trea*2`` and ``trea*3`` for
-    two and three different ones.  ``heads`` limits the work to words with one
-    of these first letters.
+    two and three different ones, ``trea/64`` for one in 64 or more of all.
+    ``heads`` limits the work to words with one of these first letters.
     """
-    words = set((text or "").lower().split())
+    words = set(re.findall(r"\w+", " ".join(set((text or "").lower().split()))))
+    n_words = len(words)
     if heads is not None:
         words = {w for w in words if w[:PATTERN_LETTERS[0]] in heads}
     begin = Counter(w[:n] for w in words for n in PATTERN_LETTERS if len(w) >= n)
-    return {*begin, *words.intersection(LEXICON), *(f"{p}*{k}" for p, n in begin.items() for k in (2, 3) if n >= k)}
+    return {*begin, *words.intersection(LEXICON), *(f"{p}*{k}" for p, n in begin.items() if n > 1 for k in (2, 3) if n >= k),
+            *(f"{p}/{k}" for p, n in begin.items() for k in ONE_WORD_IN if n * k >= n_words)}
 
 
 def _pattern_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    toxic, seen = Counter(), Counter()
+    counts = Counter(), Counter()
+
+    def summed() -> pa.RecordBatch:
+        shown = list({*counts[0], *counts[1]})
+        out = pa.record_batch({"pattern": pa.array(shown, pa.string()), "clean": pa.array([counts[0][p] for p in shown], pa.int64()),
+                               "toxic": pa.array([counts[1][p] for p in shown], pa.int64())})
+        for c in counts:
+            c.clear()
+        return out
+
     for batch in batches:
         for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            found = patterns_of(text)
-            seen.update(found)
-            if label:
-                toxic.update(found)
-    shown = [p for p, n in toxic.items()]
-    yield pa.record_batch({"pattern": pa.array(shown, pa.string()), "toxic": pa.array([toxic[p] for p in shown], pa.int64())})
+            counts[label == 1].update(patterns_of(text))
+            if len(counts[0]) + len(counts[1]) > 500_000:
+                yield summed()
+    yield summed()
+
+
+def _found(rows: DataFrame, patterns: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of the patterns each row has, as pairs of row and pattern numbers, and whether each row is toxic."""
+    at = {p: i for i, p in enumerate(patterns)}
 
+    def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"found": pa.array([sorted(at[p] for p in patterns_of(x) & at.keys()) for x in batch["text"].to_pylist()], pa.list_(pa.int32())),
+                                   "toxic": batch["toxic"]})
 
-def _votes(rows: list, candidates: list[str]) -> np.ndarray:
-    """A row of flags for each document: which candidate patterns it has."""
-    at = {p: i for i, p in enumerate(candidates)}
-    votes = np.zeros((len(rows), len(candidates)), bool)
-    for i, row in enumerate(rows):
-        votes[i, [at[p] for p in row["found"]]] = True
-    return votes
+    table = rows.mapInArrow(matches, "found array<int>, toxic int").toArrow()
+    found = table["found"].combine_chunks()
+    lengths = np.diff(found.offsets.to_numpy()) if len(found) else np.zeros(0, np.int64)
+    return np.repeat(np.arange(len(lengths)), lengths), found.flatten().to_numpy(zero_copy_only=False).astype(np.int64), table["toxic"].to_numpy() == 1
 
 
-def chosen_voters(votes: np.ndarray, toxic: np.ndarray, most: int = MAX_VOTERS) -> list[int]:
-    """Columns picked one by one for toxic rows that few earlier picks cover, against the other rows they fire on.
+def chosen_voters(row: np.ndarray, pattern: np.ndarray, against: np.ndarray) -> list[int]:
+    """Patterns picked one by one for toxic rows that few earlier picks cover, less what speaks ``against`` each.
 
-    Patterns that only come with copies of one toxic text add little to the
-    voters before them and stay out.
+    ``row`` and ``pattern`` say which toxic row has which pattern.  Patterns
+    that only come with copies of one toxic text add little to the voters
+    before them and stay out.
     """
-    need, picked = toxic.astype(np.float64), []
-    clean = votes[~toxic].sum(axis=0) * (max(1, toxic.sum()) / max(1, (~toxic).sum()))
-    hits = votes[toxic].astype(np.float32)
-    weight = np.ones(len(hits), np.float32)
-    while len(picked) < min(most, votes.shape[1]):
-        gain = weight @ hits - 2 * clean
-        gain[picked] = -1
+    picked, weight = [], np.ones(row.max(initial=-1) + 1)
+    free = np.ones(len(against), bool)
+    while free.any():
+        gain = np.where(free, np.bincount(pattern, weight[row], len(against)) - against, -np.inf)
         best = int(gain.argmax())
-        if gain[best] < 1.5:
+        if gain[best] < LEAST_GAIN:
             break
         picked.append(best)
-        weight *= np.where(hits[:, best] > 0, 0.5, 1)
+        free[best] = False
+        weight[row[pattern == best]] *= 0.5
     return picked
 
 
@@ -134,42 +153,25 @@ def fitted(docs: DataFrame, labels: DataFrame) -> Model:
     drawn = (labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
     rows = settled(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")))
-    top = (rows.mapInArrow(_pattern_counts, "pattern string, toxic long").groupBy("pattern").agg(F.sum("toxic").alias("n"))
-           .where("n >= 2").orderBy(F.desc("n"), "pattern").limit(8 * MAX_CANDIDATES))
-    frequent = {r["pattern"] for r in top.collect()}
-    clean = Counter()
-
-    def clean_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = Counter()
-        for batch in batches:
-            for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                if not label:
-                    n.update(patterns_of(text) & frequent)
-        yield pa.record_batch({"pattern": pa.array(list(n), pa.string()), "n": pa.array(list(n.values()), pa.int64())})
-
-    for r in rows.mapInArrow(clean_counts, "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("n")).collect():
-        clean[r["pattern"]] = r["n"]
-    n_toxic, n_clean = (rows.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first())
-    toxic = {r["pattern"]: r["n"] for r in top.collect()}
-    gain = lambda p: toxic[p] - 2 * clean[p] * max(1, n_toxic) / max(1, n_clean)
-    candidates = sorted({*LEXICON, *sorted((p for p in toxic if gain(p) > 0), key=lambda p: (-gain(p), p))[:MAX_CANDIDATES]})
-    known = frozenset(candidates)
-
-    def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"found": pa.array([sorted(patterns_of(x) & known) for x in batch["text"].to_pylist()], pa.list_(pa.string())),
-                                   "toxic": batch["toxic"]})
-
-    found = rows.mapInArrow(matches, "found array<string>, toxic int").collect()
-    votes, is_toxic = _votes(found, candidates), np.array([r["toxic"] == 1 for r in found], bool)
-    picked = chosen_voters(votes, is_toxic) if is_toxic.any() else []
-    lexicon = [i for i, p in enumerate(candidates) if p in LEXICON and i not in picked and not votes[:, i].any()]
-    weights = dict.fromkeys((candidates[i] for i in lexicon), 4.0)
-    if not picked:
-        return Model(weights, -3.0)
-    posterior = label_model(votes[:, picked], is_toxic)
-    learnt, bias = linear_classifier(votes[:, picked], posterior)
-    return Model(weights | {candidates[i]: float(w) for i, w in zip(picked, learnt)}, bias)
+    n_toxic, n_clean = rows.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
+    against = 2 * F.col("clean") * max(1, n_toxic) / max(1, n_clean)
+    worth = (rows.mapInArrow(_pattern_counts, "pattern string, clean long, toxic long").groupBy("pattern")
+             .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).select("pattern", "toxic", against.alias("against"))
+             .where(F.col("toxic") - F.col("against") >= LEAST_GAIN).orderBy("pattern").toPandas())
+    patterns = worth["pattern"].tolist()
+    row, pattern, _ = _found(rows.where("toxic = 1"), patterns)
+    voters = [patterns[i] for i in chosen_voters(row, pattern, worth["against"].to_numpy(float))]
+    voters += [p for p in LEXICON if p not in voters]
+    row, pattern, is_toxic = _found(rows, voters)
+    votes = np.zeros((len(is_toxic), len(voters)), bool)
+    votes[row, pattern] = True
+    seen = votes.any(axis=0)
+    weights = {p: 4.0 for p, known in zip(voters, seen) if not known}
+    if not (is_toxic.any() and seen.any()):
+        return Model(dict.fromkeys(LEXICON, 4.0), -3.0)
+    votes, voters = votes[:, seen], [p for p, known in zip(voters, seen) if known]
+    learnt, bias = linear_classifier(votes, label_model(votes, is_toxic))
+    return Model(weights | dict(zip(voters, map(float, learnt))), bias)
 
 
 def scored(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
