@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import textwrap
+import time
 from collections import Counter
 
 import numpy as np
@@ -225,6 +226,36 @@ def test_page_text_does_not_depend_on_theme_classes(opening):
     assert page_text.main_text(page, {"p": 1.0}) == "All of the text."
 
 
+@pytest.mark.parametrize("body", [
+    '<form id="aspnetForm"><div><h1>Title</h1><p>All of the text.</p></div></form>',
+    '<form><nav><a>Home</a></nav><article><h1>Title</h1><p>All of the text.</p></article></form>',
+    '<nav><a>Home</a><article><h1>Title</h1><p>All of the text.</p></article>',
+    '<article><header><h1>Title</h1><span>by Someone</span></header><p>All of the text.</p></article>',
+    '<article><h1>Title</h1><p>All of the text.</p><form><p>Join us</p><input></form></article>',
+    '<article><h1>Title</h1><svg/><p title="a > b">All of the text.</p><div class="ad"><p>Buy</div></article>'])
+def test_page_text_survives_wrappers_and_missing_end_tags(body):
+    assert page_text.main_text(f"<html><body>{body}</body></html>", {"in nav": -3.0, "article": 2.0, "h1": 0.5, "/h1": 0.5, "p": 0.5}) == "Title All of the text."
+
+
+@pytest.mark.parametrize("markup", ["<div>", '<p title="', "<a '", "<nav class=x ", "<!", "</", "<svg><form><p>a"])
+def test_page_text_takes_time_in_proportion_to_length(markup):
+    seconds = []
+    for size in (100_000, 1_000_000):
+        start = time.process_time()
+        page_text.main_text(markup * (size // len(markup)), {})
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 30 * seconds[0] + 1
+
+
+def test_weights_are_learnt_from_pages_that_mark_their_article(spark):
+    page = "<body><nav><a>Home page</a></nav><article><p>Some words here</p></article></body>"
+    pages = spark.createDataFrame([(1, "u", page), (1, "u", page), (None, None, page), (2, "u", None), (3, "u", "<p>x")], "page_id long, url string, html string")
+    weights = page_text.learnt_weights(pages)
+    assert weights["in nav"] < 0 < weights["in p"]
+    assert sorted(r["text"] for r in page_text.extracted(pages, weights).collect()) == ["", *["Some words here"] * 3, "x"]
+    assert page_text.learnt_weights(pages.where("page_id > 1")) == {}
+
+
 def test_license_notices_are_named_with_their_differences():
     assert license_notices.notice_in("Released under the MIT License.")[0] == "MIT"
     assert license_notices.notice_in("This work is licensed under the GNU General Public License, version 2.") is None
