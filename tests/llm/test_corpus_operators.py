@@ -258,11 +258,20 @@ def test_weights_are_learnt_from_pages_that_mark_their_article(spark):
 
 def test_license_notices_are_named_with_their_differences():
     assert license_notices.notice_in("Released under the MIT License.")[0] == "MIT"
-    assert license_notices.notice_in("This work is licensed under the GNU General Public License, version 2.") is None
+    assert license_notices.notice_in("This work is licensed under the GNU General Public License, version 2.")[0] == "GPL-2.0"
+    assert license_notices.notice_in("This work is licensed under the GNU General Public License, version 1.") is None
     assert license_notices.notice_in("This work is now licensed under the GNU General Public License, version 3.")[::3] == ("GPL-3.0", ["now"])
     assert license_notices.notice_in("He lost his driving licence on the way home.") is None
 
 
+@pytest.mark.parametrize(("line", "name"), [
+    ("// SPDX-License-Identifier: MIT", "MIT"), ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"), ("SPDX-License-Identifier: BSD-2-Clause */", "BSD-2-Clause"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"), ("Licensed under the ISC License.", "ISC")])
+def test_license_identifiers_are_found_among_code(line, name):
+    code = "\n".join(f"x{i} = f(x{i - 1})" for i in range(50))
+    assert [found[0] for _, found in license_notices.notices_of(f"{code}\n{line}\n{code}")] == [name]
+
+
 def test_license_notices_are_found_in_long_lines():
     rng = random.Random(4)
     around = [" ".join(f"word{rng.randrange(3000)}" for _ in range(800)) for _ in range(2)]

@@ -1,17 +1,16 @@
 """License notices in documents, found by conditional compression.
 
 A passage that repeats a license's wording gets much shorter when Zstandard
-may refer to that wording as a dictionary.  Passages are cut out where most
-words of a template stand in order, so that the text around them does not
-count; licenses are ranked by how much they save there, and the best one is
-confirmed by comparing its words with the passage's.
+may refer to that wording as a dictionary.  Around each word that licenses
+use, a passage about as long as each template is compressed with and without
+it; templates that save bytes are confirmed by comparing their words with the
+passage's, which also tells where the notice begins and ends.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from difflib import Match, SequenceMatcher
 from functools import lru_cache
@@ -34,6 +33,20 @@ TEMPLATES = {
     "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
                 "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",
+                "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+                "the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",
+                 "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                 "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    "LGPL-2.1": ("This work is licensed under the GNU Lesser General Public License, version 2.1.",
+                 "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                 "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    "ISC": ("Licensed under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+            "copyright notice and this permission notice appear in all copies."),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
@@ -41,18 +54,38 @@ TEMPLATES = {
     "CC0-1.0": ("Dedicated to the public domain under CC0 1.0.",),
     "proprietary": ("All rights reserved.",),
 }
+#: Endings that the identifier of a license may have in an SPDX line.
+_SPDX_ENDINGS = ("", "-only", "-or-later")
 #: A text is looked at if it has one of these; a notice covers at least this share of a template's words, with few others between.
 _CANDIDATE = re.compile(r"licen[cs]e|reserved|hereby\W+granted|redistribut|free\W+software|public\W+domain|creative\W+commons", re.I)
 LEAST_COVERED, MOST_ADDED = 0.85, 3
+#: At lower levels, short notices often save nothing among other words.
+LEVEL = 19
 _WORDS = re.compile(r"\w+(?:[.+-]+\w+)*")
-_TEMPLATE_WORDS = {name: [_WORDS.findall(t.lower()) for t in sorted(texts, key=len, reverse=True)] for name, texts in TEMPLATES.items()}
+_TEMPLATE_WORDS = {name: [_WORDS.findall(t.lower()) for t in sorted(texts, key=len, reverse=True)]
+                   + [["spdx-license-identifier", name.lower() + x] for x in _SPDX_ENDINGS if name != "proprietary" and (not x or "GPL" in name)]
+                   for name, texts in TEMPLATES.items()}
+#: Every template has one of these words.
+_KEYWORD = re.compile(r"licen[cs]e|spdx|reserved|granted|redistribut|domain")
+
+
+def _compressor(wording: list[str]) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(" ".join(wording).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
 @lru_cache(maxsize=1)
 def _compressors() -> dict[str, zstandard.ZstdCompressor]:
-    raw = {name: zstandard.ZstdCompressionDict(" ".join(w for words in texts for w in words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-           for name, texts in _TEMPLATE_WORDS.items()}
-    return {"": zstandard.ZstdCompressor(level=3), **{name: zstandard.ZstdCompressor(level=3, dict_data=d) for name, d in raw.items()}}
+    """One for each license, with all its templates as dictionary, and a plain one."""
+    return {"": zstandard.ZstdCompressor(level=LEVEL), **{name: _compressor([w for words in texts for w in words]) for name, texts in _TEMPLATE_WORDS.items()}}
+
+
+@lru_cache(maxsize=1)
+def _templates_by_length() -> dict[int, list[tuple[list[str], zstandard.ZstdCompressor]]]:
+    """The words and compressor of each template, by how many words around a keyword are looked at for it."""
+    out = {}
+    for words in (w for texts in _TEMPLATE_WORDS.values() for w in texts):
+        out.setdefault(next(n for n in (4, 8, 16, 32, 64) if n >= len(words)) + MOST_ADDED, []).append((words, _compressor(words)))
+    return out
 
 
 def _aligned(words: list[str], own: list[str]) -> list[Match]:
@@ -84,32 +117,24 @@ def notice_in(passage: str) -> tuple[str, int, list[str], list[str]] | None:
     return None
 
 
-def _passages(own: list[str]) -> set[tuple[int, int]]:
-    """First word, and the one after the last, of each passage that has most words of some template in order.
+@lru_cache(maxsize=20_000)
+def _shortened(passage: str, reach: int) -> list[tuple[int, int]]:
+    """First word, and the one after the last, of each notice whose template, as a dictionary, shortens the passage."""
+    data, own = passage.encode(), passage.split(" ")
+    plain = len(_compressors()[""].compress(data))
+    savings = sorted(((plain - len(compressor.compress(data)), words) for words, compressor in _templates_by_length()[reach]), reverse=True)
+    aligned = [_aligned(words, own) for saved, words in savings if saved > 0]
+    return [(same[0].b, same[-1].b + same[-1].size) for same in aligned if same]
 
-    Such words lie about as far from each other as in the template, so many
-    share nearly the same distance between their places here and there.
-    """
-    at, found = defaultdict(list), set()
+
+def _passages(own: list[str]) -> set[tuple[int, int]]:
+    """First word, and the one after the last, of each passage that the wording of some license shortens."""
+    found = set()
     for i, word in enumerate(own):
-        at[word].append(i)
-    for words in (w for texts in _TEMPLATE_WORDS.values() for w in texts):
-        least = LEAST_COVERED * len(words)
-        if sum(w in at for w in words) < least:
-            continue
-        drift = math.ceil(2 * (len(words) - least)) + MOST_ADDED
-        votes = Counter(b - a for a, w in enumerate(words) for b in at.get(w, ()))
-        shifts, total, ahead, done = sorted(votes), 0, 0, -len(words)
-        for shift in shifts:
-            while ahead < len(shifts) and shifts[ahead] <= shift + drift:
-                total += votes[shifts[ahead]]
-                ahead += 1
-            begin = max(0, shift)
-            if total >= least and shift >= done and (same := _aligned(words, own[begin:shift + drift + len(words)])):
-                end = begin + same[-1].b + same[-1].size
-                found.add((begin + same[0].b, end))
-                done = end - drift
-            total -= votes[shift]
+        if _KEYWORD.search(word):
+            for reach in _templates_by_length():
+                begin = max(0, i - reach)
+                found.update((begin + a, begin + b) for a, b in _shortened(" ".join(own[begin:i + reach + 1]), reach))
     return found
 
 
