@@ -49,6 +49,18 @@ def test_chi2_goodness_of_fit_known_counts(spark):
         assert got[case]["p_value"] == pytest.approx(p, rel=1e-4)
 
 
+def test_fisher_exact_does_not_depend_on_how_the_support_is_cut(spark):
+    tables = [("even", 900, 1100, 850, 1150), ("sparse", 3, 4000, 11, 3900), ("empty", 0, 0, 0, 5)]
+    df = spark.createDataFrame(tables, "k string, a long, b long, c long, d long")
+    choose = lambda n, k: math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+    for chunk in (1, 7, 65_536):
+        got = {r["k"]: r["p_value"] for r in C.fisher_exact(df, ["k"], chunk).collect()}
+        for k, a, b, c, d in tables:
+            log_p = {x: choose(a + b, x) + choose(c + d, a + c - x) for x in range(max(0, a - d), min(a + b, a + c) + 1)}
+            total = sum(math.exp(v - log_p[a]) for v in log_p.values())
+            assert got[k] == pytest.approx(sum(math.exp(v - log_p[a]) for v in log_p.values() if v <= log_p[a] + 1e-7) / total, rel=1e-6)
+
+
 def test_fisher_exact_known_tables(spark):
     df = spark.createDataFrame([("t1", 1, 3, 3, 1), ("t2", 5, 1, 4, 7), ("zero", 0, 5, 0, 5)],
                                "k STRING, a BIGINT, b BIGINT, c BIGINT, d BIGINT")

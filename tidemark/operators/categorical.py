@@ -101,13 +101,14 @@ def pearson_residuals(df: DataFrame, row: str, col: str) -> DataFrame:
                         r.alias("residual")).withColumn("band", residual_band(F.col("residual")))
 
 
-def fisher_exact(two_by_two: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def fisher_exact(two_by_two: DataFrame, by: Sequence[str] = (), chunk: int = 65_536) -> DataFrame:
     """Fisher's exact test of 2x2 tables given as columns a, b, c, d (first row a, b; second c, d).
 
     The two-sided p sums the hypergeometric probabilities of every table with
     the same margins that is no likelier than the observed one (relative
-    tolerance 1e-7).  The support is exploded per table; probabilities are
-    compared and summed in log space.
+    tolerance 1e-7).  Each table's support is cut into runs of ``chunk``
+    tables, which are dealt over all tasks and exploded there; probabilities
+    are compared and summed in log space.
     """
     by = list(by)
     if not by:
@@ -116,7 +117,9 @@ def fisher_exact(two_by_two: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "_n", F.col("a") + F.col("b") + F.col("c") + F.col("d"))
     lo = F.greatest(F.lit(0), F.col("_c1") - (F.col("_n") - F.col("_r1")))
     hi = F.least(F.col("_r1"), F.col("_c1"))
-    support = t.select(*by, "a", "_r1", "_c1", "_n", F.explode(F.sequence(lo, hi)).alias("x"))
+    runs = t.select(*by, "a", "_r1", "_c1", "_n", hi.alias("_hi"), F.explode(F.sequence(lo, hi, F.lit(chunk).cast("long"))).alias("_lo"))
+    support = (runs.repartition(*by, "_lo")
+               .select(*by, "a", "_r1", "_c1", "_n", F.explode(F.sequence("_lo", F.least("_hi", F.col("_lo") + (chunk - 1)))).alias("x")))
 
     def log_p(x):
         return (log_choose(F.col("_r1"), x) + log_choose(F.col("_n") - F.col("_r1"), F.col("_c1") - x)
