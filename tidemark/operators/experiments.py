@@ -82,6 +82,39 @@ def linearize(units: DataFrame, g: float | None) -> DataFrame:
     return units.withColumn("linearized", F.col("likes") - F.lit(g).cast("double") * F.col("views"))
 
 
+def earlier_adjusted(units: DataFrame, metrics: Sequence[str], control, test, group: str = "exp_group") -> DataFrame:
+    """Welch tests of test minus control for each metric, as it is and less what an earlier value foretells.
+
+    ``units`` holds each metric and, as ``<metric>_before``, its value from
+    before the experiment.  ``theta`` is the slope of one on the other over
+    all units.  Everything follows from one pass of moments; a variance left
+    by the adjustment is that of ``y - theta * x``.
+    """
+    long = units.select(group, F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("y"), F.col(f"{m}_before").cast("double").alias("x"))
+        for m in metrics])).alias("m")).select(group, "m.*")
+    arms = {"1": F.col(group) == F.lit(test), "2": F.col(group) == F.lit(control), "": F.col(group).isin(control, test)}
+    sums = []
+    for arm, inside in arms.items():
+        x, y = F.when(inside, F.col("x")), F.when(inside, F.col("y"))
+        sums += [F.count_if(inside).alias(f"n{arm}"), F.avg(x).alias(f"mx{arm}"), F.avg(y).alias(f"my{arm}"), F.var_samp(x).alias(f"vx{arm}"),
+                 F.var_samp(y).alias(f"vy{arm}"), F.covar_samp(x, y).alias(f"c{arm}")]
+    slope = F.when(F.col("mx").isNotNull(), F.when(F.col("vx") > 0, F.col("c") / F.col("vx")).otherwise(0.0))
+    moments = long.groupBy("metric").agg(*sums).withColumn("theta", slope)
+    left = lambda arm: F.greatest(F.lit(0.0), F.col(f"vy{arm}") - 2 * F.col("theta") * F.col(f"c{arm}") + F.col("theta")**2 * F.col(f"vx{arm}"))
+    # A NULL variance (one unit) must stay NULL, which greatest() would hide.
+    spread = lambda arm: F.when(F.col(f"vy{arm}").isNotNull(), left(arm))
+
+    def tested(df: DataFrame, mean, var, diff: str, p: str) -> DataFrame:
+        df = df.withColumns({f"{name}{arm}": of(arm) for arm in "12" for name, of in (("mean", mean), ("var", var))})
+        return df.select("*", *welch_columns()).withColumns({diff: F.col("mean1") - F.col("mean2"), p: p_value()}).drop("t", "df")
+
+    out = tested(moments, lambda a: F.col(f"my{a}"), lambda a: F.col(f"vy{a}"), "diff", "p_value")
+    out = tested(out, lambda a: F.col(f"my{a}") - F.col("theta") * F.col(f"mx{a}"), spread, "adjusted_diff", "adjusted_p")
+    return out.select("metric", F.col("n2").alias("n_control"), F.col("n1").alias("n_test"), "theta", "diff", "p_value", "adjusted_diff", "adjusted_p",
+                      safe_div(spread(""), F.col("vy")).alias("variance_ratio"))
+
+
 def bucket_of(user: str = "user_id", buckets: int = 50):
     """A fixed hash bucket of the user id alone, 0 .. buckets-1."""
     return F.pmod(F.xxhash64(F.col(user).cast("long")), F.lit(buckets)).cast("int")

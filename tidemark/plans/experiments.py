@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import dist
+from tidemark.functions.timecols import utc_date
 from tidemark.operators import experiments as X
 from tidemark.operators import stats as S
 from tidemark.operators.ranks import exact_quantiles, rank_sum_stats
@@ -422,3 +423,15 @@ def experiment_power(spark: SparkSession, data_dir: str, group: int = 0, lifts=(
         F.col("user_id").alias("id"), F.col("likes").cast("double").alias("likes"), F.col("views").cast("double").alias("views"),
         F.expr("try_divide(likes, views)").alias("ctr"))
     return X.detection_rates(users.unpivot(["id"], ["likes", "views", "ctr"], "metric", "value"), lifts, seed=SEED)
+
+
+def ab_prior_week_adjustment(spark: SparkSession, data_dir: str, control: int = 1, test: int = 2) -> DataFrame:
+    """Test minus control over the last 7 dates of the feed, adjusted for what each user did in the 7 before, to detect smaller effects."""
+    feed = load(spark, data_dir, "feed_actions")
+    last = feed.agg(utc_date(F.max("time"))).first()[0] or date(1970, 1, 1)
+    during, before = (feed.where(time_range("time", last - timedelta(days=a), last - timedelta(days=b))).dropDuplicates() for a, b in ((6, 0), (13, 7)))
+    earlier = X.feed_units(before).select("user_id", F.col("likes").alias("likes_before"), F.col("views").alias("views_before"))
+    u = X.feed_units(during).where(F.col("exp_group").isin(control, test)).join(earlier, "user_id", "left").fillna(0, ["likes_before", "views_before"]).persist()
+    g = F.lit(X.control_ratio(u, control)).cast("double")
+    u = u.withColumns({f"linearized_likes{when}": F.col(f"likes{when}") - g * F.col(f"views{when}") for when in ("", "_before")})
+    return X.earlier_adjusted(u, ["likes", "views", "linearized_likes"], control, test)
