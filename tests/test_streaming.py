@@ -11,6 +11,7 @@ from tidemark.operators import metrics as M
 from tidemark.plans import product as P
 from tidemark.plans import streams as ST
 from tidemark.plans.product import scan_alerts
+from tidemark.streaming import slices as SL
 
 
 def _split(src_dir: str, dst_dir: str, table: str, parts: int, first: int) -> None:
@@ -63,3 +64,16 @@ def test_streams_resume_and_match_batch(spark, sf001, staged):
 
     etl = {tuple(r) for r in P.daily_slices_etl(spark, sf001).collect()}
     assert {tuple(r) for r in slices.collect()} == etl
+
+
+def test_slices_stay_right_while_state_is_merged(spark, sf001, monkeypatch):
+    monkeypatch.setattr(SL, "SUMMED_EVERY", 1)
+    root, merged = tempfile.mkdtemp(prefix="tidemark-stream-"), []
+    summary = SL._summary
+    monkeypatch.setattr(SL, "_summary", lambda spark, folder, schema, start: merged.append(start) or summary(spark, folder, schema, start))
+    for first in (2, 3):
+        for table in ("feed_actions", "message_actions"):
+            _split(sf001, root, table, 3, first)
+        slices = ST.daily_slices_incremental(spark, root, max_files_per_trigger=1)
+    assert {0, 1, 2} <= set(merged)
+    assert {tuple(r) for r in slices.collect()} == {tuple(r) for r in P.daily_slices_etl(spark, sf001).collect()}

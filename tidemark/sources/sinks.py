@@ -23,12 +23,15 @@ def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None
        .partitionBy(*partition_cols).parquet(path))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it lies."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def recorded(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``, or no rows if nothing has been written there yet; any other trouble is an error."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def export_csv(df: DataFrame, path: str, encoding: str = "UTF-8", sep: str = ",") -> None:

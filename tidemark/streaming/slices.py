@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import utc_date
 from tidemark.operators.metrics import daily_slices
-from tidemark.sources.sinks import overwrite_partitions, recorded
+from tidemark.sources.sinks import exists, overwrite_partitions, recorded, write_table
 from tidemark.sources.tables import SCHEMAS
 
 FEED_COLUMNS = [c.split()[0] for c in SCHEMAS["feed_actions"].split(", ")]
 MESSAGE_COLUMNS = [c.split()[0] for c in SCHEMAS["message_actions"].split(", ")]
 WIDE = ["user_id", "post_id", "action", "receiver_id", "time", "gender", "age", "country", "city", "os", "source",
         "exp_group"]
+COUNTS = "user_id BIGINT, dim STRING, num BIGINT, txt STRING, n BIGINT"
+ACTIVITY = "user_id BIGINT, event_date DATE"
+#: After so many batches their state is merged into one summary.
+SUMMED_EVERY = 16
 
 
 def _widen(df: DataFrame, kind: str, present: list[str]) -> DataFrame:
@@ -49,6 +53,35 @@ def _attr_counts(feed: DataFrame, msgs: DataFrame) -> DataFrame:
     return stacked.groupBy("user_id", "dim", "num", "txt").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _merged(state: DataFrame) -> DataFrame:
+    """State rows of several batches as those of one: counts added up, other rows once."""
+    keys = [c for c in state.columns if c != "n"]
+    return state.groupBy(*keys).agg(F.sum("n").alias("n")) if "n" in state.columns else state.distinct()
+
+
+def _changes(spark: SparkSession, folder: str, schema: str, start: int) -> DataFrame:
+    """What the batches from ``start`` to the next summary have added, by ``batch_id``."""
+    return recorded(spark, f"{folder}/changes-{start}", f"{schema}, batch_id BIGINT")
+
+
+def _summary(spark: SparkSession, folder: str, schema: str, start: int) -> DataFrame:
+    """The merged state of all batches before ``start``, written when it is first needed."""
+    if start <= 0:
+        return spark.createDataFrame([], schema)
+    path, earlier = f"{folder}/summary-{start}", start - SUMMED_EVERY
+    if not exists(spark, f"{path}/_SUCCESS"):
+        write_table(_merged(_summary(spark, folder, schema, earlier).unionByName(_changes(spark, folder, schema, earlier).drop("batch_id"))), path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _with_batch(spark: SparkSession, folder: str, schema: str, batch_id: int, added: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Record what a batch adds to the state in ``folder``; the state before it and after it."""
+    start = batch_id - batch_id % SUMMED_EVERY
+    overwrite_partitions(added.withColumn("batch_id", F.lit(batch_id)), f"{folder}/changes-{start}", "batch_id")
+    since, summary = _changes(spark, folder, schema, start), _summary(spark, folder, schema, start)
+    return tuple(summary.unionByName(since.where(upto).drop("batch_id")) for upto in (F.col("batch_id") < batch_id, F.col("batch_id") <= batch_id))
+
+
 def _modes(counts: DataFrame) -> DataFrame:
     """(user_id, gender, age, os): the most frequent value of each attribute, ties to the smallest."""
     totals = counts.groupBy("user_id", "dim", "num", "txt").agg(F.sum("n").alias("n"))
@@ -74,16 +107,14 @@ def run_incremental_slices(spark: SparkSession, feed_stream: DataFrame, message_
                            bronze: str, checkpoint: str) -> None:
     """Run the incremental slices job until the available input of both streams is consumed.
 
-    State kept beside the target, each table partitioned by batch id and
-    replaced when a batch is replayed: the distinct rows first seen in each
-    batch (also partitioned by date), per-batch counts of each user's
-    attribute values, and per-batch (user, date) activity.  A batch reads the
-    record only for the dates it touches; attribute changes and the dates
-    they affect come from the two small tables, which grow with users and
-    dates rather than rows.
+    State kept beside the target, replaced when a batch is replayed: the
+    distinct rows first seen in each batch, by date, and two small tables,
+    counts of each user's attribute values and the dates each user was active
+    on.  A batch reads the record only for the dates it affects.  The small
+    tables are merged every ``SUMMED_EVERY`` batches, so a batch reads one
+    summary, whose size depends on users and dates, and few changes since.
     """
     feed_path, msg_path = f"{bronze}/feed_actions", f"{bronze}/message_actions"
-    counts_path, active_path = f"{bronze}/attribute_counts", f"{bronze}/user_dates"
     feed_schema = SCHEMAS["feed_actions"] + ", event_date DATE, batch_id BIGINT"
     msg_schema = SCHEMAS["message_actions"] + ", event_date DATE, batch_id BIGINT"
 
@@ -105,26 +136,21 @@ def run_incremental_slices(spark: SparkSession, feed_stream: DataFrame, message_
         overwrite_partitions(new_msgs, msg_path, "event_date", "batch_id")
         recorded_feed = read(feed_path, feed_schema).where(F.col("batch_id") == batch_id)
         recorded_msgs = read(msg_path, msg_schema).where(F.col("batch_id") == batch_id)
-        overwrite_partitions(_attr_counts(recorded_feed, recorded_msgs).withColumn("batch_id", F.lit(batch_id)),
-                             counts_path, "batch_id")
+        counts_before, counts = _with_batch(spark, f"{bronze}/attribute_counts", COUNTS, batch_id, _attr_counts(recorded_feed, recorded_msgs))
         active = (recorded_feed.select("user_id", "event_date")
                   .union(recorded_msgs.select("user_id", "event_date"))
                   .union(recorded_msgs.where(F.col("receiver_id").isNotNull())
                          .select(F.col("receiver_id").alias("user_id"), "event_date")).distinct())
-        overwrite_partitions(active.withColumn("batch_id", F.lit(batch_id)), active_path, "batch_id")
+        _, activity = _with_batch(spark, f"{bronze}/user_dates", ACTIVITY, batch_id, active)
 
-        counts = spark.read.parquet(counts_path).where(F.col("batch_id") <= batch_id)
         users = recorded_feed.select("user_id").union(recorded_msgs.select("user_id")).distinct()
-        mine = counts.join(users, "user_id", "left_semi")
-        before = _modes(mine.where(F.col("batch_id") < batch_id))
-        after = _modes(mine)
+        before, after = (_modes(c.join(users, "user_id", "left_semi")) for c in (counts_before, counts))
         j = after.alias("a").join(before.alias("b"), "user_id", "left")
         same = None
         for c in ("gender", "age", "os"):
             eq = F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
             same = eq if same is None else same & eq
         changed = j.where(~same).select("user_id")
-        activity = spark.read.parquet(active_path).where(F.col("batch_id") <= batch_id)
         moved = activity.join(changed, "user_id", "left_semi").select("event_date").distinct()
         affected = sorted(set(touched) | {r[0] for r in moved.collect()})
 
