@@ -32,7 +32,7 @@ def stream_interval_metrics(spark: SparkSession, data_dir: str, max_files_per_tr
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts on each newly closed 15-minute bucket, scored against the stored preceding buckets."""
-    out, ckpt = _places(spark, data_dir, "anomaly_alerts")
+    out, ckpt = _places(spark, data_dir, "bucket_alerts")
     feed = read_stream(spark, data_dir, "feed_actions", max_files_per_trigger)
     return run_stream_alerts(spark, feed, f"{out}/buckets", f"{out}/alerts", ckpt)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -29,7 +30,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
-def recorded(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def recorded(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The table at ``path``, or no rows if nothing has been written there yet; any other trouble is an error."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 

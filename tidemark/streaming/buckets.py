@@ -2,12 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.metrics import iqr_anomalies, is_like, is_view
+from tidemark.functions.timecols import bucket_start
+from tidemark.operators.frames import distinct_rows
+from tidemark.operators.metrics import interval_metrics, iqr_anomalies, is_like, is_view
 from tidemark.sources.sinks import overwrite_partitions, recorded, write_table
 
+BUCKETS = "bucket_start TIMESTAMP, users BIGINT, views BIGINT, likes BIGINT"
+
+
+def each_closed(spark: SparkSession, feed_stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None],
+                minutes: int = 15, lateness: str = "1 day") -> None:
+    """Call ``process(buckets, batch_id)`` with the buckets each micro-batch closes, until the available input is consumed.
+
+    A bucket (bucket_start, users, views, likes) closes once a row comes that
+    is later than its end by ``lateness``; rows of closed buckets that come
+    afterwards are dropped.  Repeated rows count once.  Only the rows of
+    buckets still open are kept for the next batch, so what is kept depends on
+    the lateness and not on the size of a batch, which may be a whole table.
+    They lie beside the checkpoint in one of two places taken in turn, so that
+    a batch replayed after a failure finds what came before it.
+    """
+    place = lambda batch_id: f"{checkpoint}-open-{batch_id % 2}"
+    first_open = F.unix_micros(bucket_start(F.max("time") - F.expr(f"INTERVAL {lateness}"), minutes))
+    since = lambda micros: F.timestamp_micros(F.lit(micros))
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        before = recorded(spark, place(batch_id - 1), feed_stream.schema) if batch_id else batch.limit(0)
+        closed = before.agg(first_open).first()[0]
+        rows = before.unionByName(batch if closed is None else batch.where(F.col("time") >= since(closed)))
+        edge, n = rows.agg(first_open, F.count("time")).first()
+        if edge is not None:
+            done = distinct_rows(rows.where(F.col("time") < since(edge)), n)
+            process(interval_metrics(done, minutes, fill=False).drop("hm"), batch_id)
+            rows = distinct_rows(rows.where(F.col("time") >= since(edge)))
+        write_table(rows, place(batch_id))
+
+    query = (feed_stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
 
 def closed_buckets(feed_stream: DataFrame, minutes: int = 15, lateness: str = "1 day") -> DataFrame:
     """Streaming (bucket_start, users, views, likes) for buckets the watermark has closed.
@@ -68,12 +106,11 @@ def run_stream_alerts(spark: SparkSession, feed_stream: DataFrame, store: str, a
     replay still finds what came before, and the cost of a batch does not
     grow with the stored buckets.
     """
-    schema = "bucket_start TIMESTAMP, users BIGINT, views BIGINT, likes BIGINT"
     place = lambda batch_id: f"{store}-latest-{batch_id % 2}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.persist()
-        before = recorded(spark, place(batch_id - 1), schema)
+        before = recorded(spark, place(batch_id - 1), BUCKETS)
         latest = before.unionByName(fresh).orderBy(F.desc("bucket_start")).limit(n + n // 2)
         write_table(latest.coalesce(1), place(batch_id))
         if not fresh.isEmpty():
@@ -86,8 +123,6 @@ def run_stream_alerts(spark: SparkSession, feed_stream: DataFrame, store: str, a
                                  alerts, "batch_id")
         fresh.unpersist()
 
-    query = (closed_buckets(feed_stream, minutes, lateness).writeStream.foreachBatch(process)
-             .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
+    each_closed(spark, feed_stream, checkpoint, process, minutes, lateness)
     return recorded(spark, alerts, "bucket_start TIMESTAMP, metric STRING, value DOUBLE, lower DOUBLE, "
                                    "upper DOUBLE, deviation DOUBLE")
