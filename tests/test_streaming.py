@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from tidemark.operators import metrics as M
 from tidemark.plans import product as P
 from tidemark.plans import streams as ST
 from tidemark.plans.product import scan_alerts
+from tidemark.sources.tables import SCHEMAS
 from tidemark.streaming import slices as SL
 
 
@@ -77,3 +79,15 @@ def test_slices_stay_right_while_state_is_merged(spark, sf001, monkeypatch):
         slices = ST.daily_slices_incremental(spark, root, max_files_per_trigger=1)
     assert {0, 1, 2} <= set(merged)
     assert {tuple(r) for r in slices.collect()} == {tuple(r) for r in P.daily_slices_etl(spark, sf001).collect()}
+
+
+def test_open_buckets_take_every_late_row(spark):
+    # Rows made up for the test.  After the first run the feed is read up to the 2nd, 12:10: the bucket of the 1st, 12:00, is still open.
+    root, at = tempfile.mkdtemp(prefix="tidemark-stream-"), lambda day, hour, minute: datetime(2026, 8, day, hour, minute, tzinfo=timezone.utc)
+    row = lambda user, time: (user, 1, "view", time, 0, 30, "A", "B", "iOS", "ads", 0)
+    for times in ([at(1, 11, 50), at(1, 12, 1), at(2, 12, 10)], [at(1, 11, 55), at(1, 12, 5), at(1, 12, 1)], [at(4, 0, 0)]):
+        rows = [row(time.minute, time) for time in times]
+        spark.createDataFrame(rows, SCHEMAS["feed_actions"]).coalesce(1).write.mode("append").parquet(f"{root}/feed_actions.parquet")
+        buckets = ST.stream_interval_metrics(spark, root)
+    got = {(r.s, r.users, r.views, r.likes) for r in buckets.select(F.unix_seconds("bucket_start").alias("s"), "users", "views", "likes").collect()}
+    assert got == {(int(at(1, 11, 45).timestamp()), 1, 1, 0), (int(at(1, 12, 0).timestamp()), 2, 2, 0), (int(at(2, 12, 0).timestamp()), 1, 1, 0)}

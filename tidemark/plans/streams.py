@@ -25,7 +25,7 @@ def _places(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
 
 def stream_interval_metrics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct users, views and likes per closed 15-minute bucket, the feed read as a stream (1 day lateness)."""
-    out, ckpt = _places(spark, data_dir, "interval_metrics")
+    out, ckpt = _places(spark, data_dir, "closed_buckets")
     feed = read_stream(spark, data_dir, "feed_actions", max_files_per_trigger)
     return run_closed_buckets(spark, feed, f"{out}/buckets", ckpt).select("bucket_start", "users", "views", "likes")
 

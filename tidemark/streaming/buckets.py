@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import bucket_start
 from tidemark.operators.frames import distinct_rows
-from tidemark.operators.metrics import interval_metrics, iqr_anomalies, is_like, is_view
+from tidemark.operators.metrics import interval_metrics, iqr_anomalies
 from tidemark.sources.sinks import overwrite_partitions, recorded, write_table
 
 BUCKETS = "bucket_start TIMESTAMP, users BIGINT, views BIGINT, likes BIGINT"
@@ -47,34 +47,18 @@ def each_closed(spark: SparkSession, feed_stream: DataFrame, checkpoint: str, pr
     query.awaitTermination()
 
 
-def closed_buckets(feed_stream: DataFrame, minutes: int = 15, lateness: str = "1 day") -> DataFrame:
-    """Streaming (bucket_start, users, views, likes) for buckets the watermark has closed.
-
-    Exact duplicates are dropped while the watermark still covers them;
-    rows are summed per bucket and user first, so no state row grows with a
-    bucket's users.  In append mode each bucket is emitted once, after the
-    watermark passes its end; rows arriving later than that are dropped.
-    """
-    dedup = feed_stream.withWatermark("time", lateness).dropDuplicates()
-    by_user = dedup.groupBy(F.window("time", f"{minutes} minutes"), "user_id").agg(
-        F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"))
-    agg = by_user.groupBy(F.window("window", f"{minutes} minutes")).agg(
-        F.count("user_id").alias("users"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
-    return agg.select(F.col("window.start").alias("bucket_start"), "users", "views", "likes")
-
-
 def run_closed_buckets(spark: SparkSession, feed_stream: DataFrame, sink: str, checkpoint: str,
                        minutes: int = 15, lateness: str = "1 day") -> DataFrame:
     """Append closed buckets to a Parquet table until the available input is consumed.
 
-    The file sink commits each micro-batch exactly once (its metadata log
-    and the checkpoint agree), so a restart never emits a bucket twice.
+    Each micro-batch replaces the partition of its batch id, so a restart
+    never emits a bucket twice.
     """
-    query = (closed_buckets(feed_stream, minutes, lateness).writeStream.format("parquet")
-             .option("path", sink).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(sink)
+    def append(buckets: DataFrame, batch_id: int) -> None:
+        overwrite_partitions(buckets.withColumn("batch_id", F.lit(batch_id)), sink, "batch_id")
+
+    each_closed(spark, feed_stream, checkpoint, append, minutes, lateness)
+    return recorded(spark, sink, BUCKETS)
 
 
 def score_new_buckets(history: DataFrame, fresh: DataFrame, metrics=("users", "views", "likes"),
