@@ -4,23 +4,47 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import dist
-from tidemark.operators.frames import spread
+from tidemark.operators.frames import dealt, distinct_rows, spread
 from tidemark.operators.ranks import exact_quantiles, row_index
 
+#: A column with more distinct values has them dealt out over tasks before they are counted.
+MANY_VALUES = 100_000
+
+
+def _distinct_count(df: DataFrame, column: str, rows: int, many: bool) -> DataFrame:
+    """The number of distinct non-NULL values of one column, as ``n``.
+
+    Many values are dealt out in parts of a bounded size.  A frequent one is
+    reduced to a row per part of the input first, so that no task gets all of
+    its rows.
+    """
+    values = df.select(F.col(column).alias("value"))
+    if many:
+        values = dealt(distinct_rows(values.withColumn("part", F.spark_partition_id() % 64), rows).select("value"), rows, "value")
+    return values.agg(F.count_distinct("value").alias("n"))
+
 
 def profile(df: DataFrame) -> DataFrame:
-    """One row per column: position, name, SQL type, row count, NULL count and distinct non-NULL values."""
+    """One row per column: position, name, SQL type, row count, NULL count and distinct non-NULL values.
+
+    Distinct values are counted column by column, each from a scan of that
+    column alone; a first pass estimates which columns have many.
+    """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
-        aggs += [F.count(F.col(f.name)).alias(f"_nn{i}"), F.count_distinct(F.col(f.name)).alias(f"_nd{i}")]
+        aggs += [F.count(F.col(f.name)).alias(f"_nn{i}"), F.approx_count_distinct(F.col(f.name)).alias(f"_about{i}")]
     row = df.agg(*aggs).first()
-    data = [(i + 1, f.name, f.dataType.simpleString(), row["_rows"], row["_rows"] - row[f"_nn{i}"], row[f"_nd{i}"])
+    counts = [_distinct_count(df, f.name, row["_rows"], row[f"_about{i}"] > MANY_VALUES).withColumn("position", F.lit(i))
+              for i, f in enumerate(fields)]
+    distinct = {r["position"]: r["n"] for r in reduce(DataFrame.union, counts).collect()}
+    data = [(i + 1, f.name, f.dataType.simpleString(), row["_rows"], row["_rows"] - row[f"_nn{i}"], distinct[i])
             for i, f in enumerate(fields)]
     return df.sparkSession.createDataFrame(
         data, "position INT, column_name STRING, data_type STRING, rows BIGINT, nulls BIGINT, distinct_values BIGINT")
