@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tidemark.operators import frames, profile
+from tidemark.plans.common import load
 
 
 def test_distinct_rows_are_dealt_out(spark, monkeypatch):
@@ -14,6 +15,14 @@ def test_distinct_rows_are_dealt_out(spark, monkeypatch):
     assert max(sizes) < 200
 
 
+def test_logs_without_repeats_are_dealt_out(spark, sf001, monkeypatch):
+    monkeypatch.setattr(frames, "TASK_ROWS", 1000)
+    log = load(spark, sf001, "feed_actions", distinct=True).withColumn("task", F.spark_partition_id())
+    sizes = [r["count"] for r in log.groupBy("task").count().collect()]
+    assert max(sizes) < 2000
+    assert sum(sizes) == spark.read.parquet(f"{sf001}/feed_actions.parquet").distinct().count()
+
+
 def test_profile_of_columns_with_many_values(spark, monkeypatch):
     monkeypatch.setattr(frames, "TASK_ROWS", 100)
     monkeypatch.setattr(profile, "MANY_VALUES", 50)

@@ -189,6 +189,7 @@ def interval_metrics(feed: DataFrame, minutes: int = 15, fill: bool = True) -> D
         F.count_if(is_view()).alias("views"),
         F.count_if(is_like()).alias("likes"))
     if fill:
+        bucketed = bucketed.persist()
         bounds = bucketed.agg(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi")).first()
         if bounds["lo"] is not None:
             spine = feed.sparkSession.range(1).select(F.explode(F.sequence(

@@ -13,6 +13,7 @@ from tidemark.functions import dist
 from tidemark.functions.timecols import utc_date
 from tidemark.operators import experiments as X
 from tidemark.operators import stats as S
+from tidemark.operators.frames import distinct_rows
 from tidemark.operators.ranks import exact_quantiles, rank_sum_stats
 from tidemark.plans.common import load, publish, time_range
 
@@ -34,7 +35,7 @@ GROUP BY 1, 2
 def unit_metrics(spark: SparkSession, data_dir: str, start: date = date(2026, 10, 1),
                  end: date = date(2026, 10, 7)) -> DataFrame:
     """Likes, views and CTR per (exp_group, user) over UTC dates start..end."""
-    feed = load(spark, data_dir, "feed_actions").where(time_range("time", start, end)).dropDuplicates()
+    feed = distinct_rows(load(spark, data_dir, "feed_actions").where(time_range("time", start, end)))
     return X.unit_metrics(feed)
 
 
@@ -429,7 +430,7 @@ def ab_prior_week_adjustment(spark: SparkSession, data_dir: str, control: int =
     """Test minus control over the last 7 dates of the feed, adjusted for what each user did in the 7 before, to detect smaller effects."""
     feed = load(spark, data_dir, "feed_actions")
     last = feed.agg(utc_date(F.max("time"))).first()[0] or date(1970, 1, 1)
-    during, before = (feed.where(time_range("time", last - timedelta(days=a), last - timedelta(days=b))).dropDuplicates() for a, b in ((6, 0), (13, 7)))
+    during, before = (distinct_rows(feed.where(time_range("time", last - timedelta(days=a), last - timedelta(days=b)))) for a, b in ((6, 0), (13, 7)))
     earlier = X.feed_units(before).select("user_id", F.col("likes").alias("likes_before"), F.col("views").alias("views_before"))
     u = X.feed_units(during).where(F.col("exp_group").isin(control, test)).join(earlier, "user_id", "left").fillna(0, ["likes_before", "views_before"]).persist()
     g = F.lit(X.control_ratio(u, control)).cast("double")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import utc_date
+from tidemark.operators.frames import distinct_rows
 from tidemark.operators.metrics import daily_slices
 from tidemark.sources.sinks import exists, overwrite_partitions, recorded, write_table
 from tidemark.sources.tables import SCHEMAS
@@ -128,8 +129,8 @@ def run_incremental_slices(spark: SparkSession, feed_stream: DataFrame, message_
             return
         touched = sorted(r[0] for r in rows.select("event_date").distinct().collect())
         seen_feed, seen_msgs = read(feed_path, feed_schema), read(msg_path, msg_schema)
-        feed_b = rows.where(F.col("kind") == "feed").select(*FEED_COLUMNS, "event_date").dropDuplicates()
-        msgs_b = rows.where(F.col("kind") == "message").select(*MESSAGE_COLUMNS, "event_date").dropDuplicates()
+        feed_b = distinct_rows(rows.where(F.col("kind") == "feed").select(*FEED_COLUMNS, "event_date"))
+        msgs_b = distinct_rows(rows.where(F.col("kind") == "message").select(*MESSAGE_COLUMNS, "event_date"))
         new_feed = _new_rows(feed_b, seen_feed, FEED_COLUMNS, touched, batch_id).withColumn("batch_id", F.lit(batch_id))
         new_msgs = _new_rows(msgs_b, seen_msgs, MESSAGE_COLUMNS, touched, batch_id).withColumn("batch_id", F.lit(batch_id))
         overwrite_partitions(new_feed, feed_path, "event_date", "batch_id")
