@@ -288,7 +288,7 @@ def sigma_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose views or likes leave the trailing 3-day mean +/- 2.576 residual deviations."""
     feed = load(spark, data_dir, "feed_actions", distinct=True)
     daily = feed.withColumn("event_date", utc_date("time")).groupBy("action", "event_date").agg(
-        F.count(F.lit(1)).alias("value"))
+        F.count(F.lit(1)).alias("value")).persist()
     lo, hi = date_bounds(daily, "event_date")
     actions = spark.createDataFrame([("view",), ("like",)], "action STRING")
     grid = actions.select("action", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("event_date"))
